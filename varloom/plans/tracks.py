@@ -34,22 +34,46 @@ def track_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_track_fields(select_track_records(read_table(spark, tables_dir, "rs_records")))
 
 
+def track_features(records: DataFrame, genotypes: DataFrame, populations: DataFrame | None = None,
+                   labels=DEFAULT_LABELS, per_locus_types: bool = False) -> DataFrame:
+    """Feature rows (one per locus and type) with every attribute, before numbering.
+
+    ``records`` are raw variant records; track files are selected here.
+    With ``populations`` the strain attribute carries population names.
+    """
+    tracked = with_track_fields(select_track_records(records))
+    names = population_names(populations) if populations is not None else None
+    tracked = with_strains(tracked, variant_populations(genotypes), names)
+    return type_rows(collapse_loci(tracked, labels, per_locus_types, carry=("strain",)))
+
+
+def track_lines(records: DataFrame, genotypes: DataFrame, populations: DataFrame | None = None,
+                labels=DEFAULT_LABELS, per_locus_types: bool = False) -> DataFrame:
+    """Numbered GFF3 lines ``(label, file_chr, file_name, serial, line)`` of every track."""
+    return render_lines(serials(track_features(records, genotypes, populations, labels, per_locus_types)))
+
+
+def write_track_build(records: DataFrame, genotypes: DataFrame, path: str, populations: DataFrame | None = None,
+                      labels=DEFAULT_LABELS, per_locus_types: bool = False) -> None:
+    """Write one GFF3 track per requested assembly and input file under ``path``."""
+    lines = track_lines(records, genotypes, populations, labels, per_locus_types)
+    write_tracks(lines, track_files(select_track_records(records), labels), path)
+
+
 def features(spark: SparkSession, tables_dir: str, labels=DEFAULT_LABELS, per_locus_types: bool = False,
              strain_names: bool = False) -> DataFrame:
-    """Feature rows (one per locus and type) with every attribute, before numbering."""
-    records = track_records(spark, tables_dir)
-    pops = variant_populations(read_table(spark, tables_dir, "genotype_records"))
-    names = population_names(read_table(spark, tables_dir, "populations")) if strain_names else None
-    records = with_strains(records, pops, names)
-    return type_rows(collapse_loci(records, labels, per_locus_types, carry=("strain",)))
+    """Feature rows of the records and genotypes of a table folder."""
+    populations = read_table(spark, tables_dir, "populations") if strain_names else None
+    return track_features(read_table(spark, tables_dir, "rs_records"),
+                          read_table(spark, tables_dir, "genotype_records"), populations, labels, per_locus_types)
 
 
 def build_tracks(spark: SparkSession, tables_dir: str, path: str, labels=DEFAULT_LABELS,
                  per_locus_types: bool = False, strain_names: bool = False) -> None:
-    """Write one GFF3 track per requested assembly and input file under ``path``."""
-    lines = render_lines(serials(features(spark, tables_dir, labels, per_locus_types, strain_names)))
-    files = track_files(select_track_records(read_table(spark, tables_dir, "rs_records")), labels)
-    write_tracks(lines, files, path)
+    """Write the tracks of a table folder under ``path``."""
+    populations = read_table(spark, tables_dir, "populations") if strain_names else None
+    write_track_build(read_table(spark, tables_dir, "rs_records"), read_table(spark, tables_dir, "genotype_records"),
+                      path, populations, labels, per_locus_types)
 
 
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:

@@ -25,12 +25,13 @@ from varloom.sources.store import LoadTables
 from varloom.sources.tables import RS_RECORD_DDL, VARIANT_KEY, table_path
 
 
-def record_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Selected records of the record files under ``path``, as a stream."""
-    reader = spark.readStream.schema(RS_RECORD_DDL)
+def record_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Selected records of the record files arriving in ``folder`` whose names match ``pattern``."""
+    reader = spark.readStream.schema(RS_RECORD_DDL).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return select_load_records(reader.parquet(path))
+    return select_load_records(reader.parquet(folder))
 
 
 def stream_load(records: DataFrame, tiles: DataFrame, tile_width: int, tables: LoadTables,
@@ -78,7 +79,7 @@ def stream_load_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream")
     tables = LoadTables.over([tables_dir], work)
     tiles, width = genome_tiles(spark, tables_dir, DEFAULT_MAP_KEY)
-    records = record_stream(spark, table_path(tables_dir, "rs_records"))
+    records = record_stream(spark, tables_dir, pattern=table_path("", "rs_records").lstrip("/"))
     query = stream_load(records, tiles, width, tables, f"{work}/_stream_checkpoint")
     run_stream_until_done(query)
     appended = spark.read.schema(tables.variants.schema).parquet(tables.variants.write_path)
