@@ -145,9 +145,13 @@ def diff_releases(left: DataFrame, right: DataFrame, key: list[str] = DIFF_KEY)
 
 
 def summary_scan(table: DataFrame) -> DataFrame:
-    """Eleven summary columns per stored row; null numbers read as 0."""
-    numbers = [F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c) for c, t in SUMMARY_NUMBERS.items()]
-    return table.select("variant_id", *SUMMARY_TEXT, *numbers)
+    """Eleven summary columns per stored row, in name order; null numbers read as 0."""
+    def column(c: str):
+        if c in SUMMARY_NUMBERS:
+            t = SUMMARY_NUMBERS[c]
+            return F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c)
+        return F.col(c)
+    return table.select("variant_id", *[column(c) for c in sorted([*SUMMARY_TEXT, *SUMMARY_NUMBERS])])
 
 
 def empty_variant_table(spark) -> DataFrame:

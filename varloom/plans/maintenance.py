@@ -144,3 +144,122 @@ def variant_summary_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eleven-column summary of the stored variant rows, null numbers as 0."""
     return summary_scan(read_table(spark, tables_dir, "variant_rows"))
 
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# as its check, over tables registered under their names.
+
+# Position lines split on every whitespace character, with the reject reason.
+PARSED_LINES_CTE = r"""
+fields AS (SELECT file_name, line, string_split_regex(line, '\s') AS f FROM position_lines),
+parsed AS (
+  SELECT file_name, line, f[1] AS chromosome, TRY_CAST(f[2] AS INTEGER) AS position, f[3] AS snp_name,
+         CASE WHEN len(f) < 3 THEN 'too_few_fields'
+              WHEN NOT coalesce(regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL,
+                                false) THEN 'bad_position'
+              WHEN f[1] = '' OR f[3] = '' THEN 'empty_field' END AS reason
+  FROM fields)"""
+
+EXPORT_POSITIONS_SQL = """
+SELECT chromosome, position, snp_name FROM variant_rows WHERE source = 'b149' AND map_key = 17"""
+
+IMPORT_REJECTED_LINES_SQL = "WITH" + PARSED_LINES_CTE + """
+SELECT file_name, line, reason FROM parsed WHERE reason IS NOT NULL"""
+
+IMPORT_POSITIONS_SQL = "WITH" + PARSED_LINES_CTE + """
+SELECT chromosome, position, snp_name, 'b149' AS source, 13 AS map_key, CAST(NULL AS VARCHAR) AS allele,
+       0 AS map_loc_count
+FROM parsed WHERE reason IS NULL"""
+
+IMPORT_POSITIONS_NULL_SAFE_SQL = "WITH" + PARSED_LINES_CTE + """
+SELECT DISTINCT chromosome, position, snp_name, 'b149' AS source, 13 AS map_key, CAST(NULL AS VARCHAR) AS allele,
+       0 AS map_loc_count
+FROM parsed p
+WHERE reason IS NULL
+  AND NOT EXISTS (SELECT 1 FROM variant_rows v WHERE v.chromosome = p.chromosome AND v.position = p.position
+                    AND v.snp_name = p.snp_name AND v.source = 'b149' AND v.map_key = 13 AND v.allele IS NULL)"""
+
+# Donor annotations per name: the assembly-17 row of release b149 with the highest id.
+DONORS_CTE = """
+donors AS (
+  SELECT snp_name, arg_max_null(struct_pack(avg_hetro_score, std_error, allele, orientation, maf_frequency,
+           maf_sample_size, maf_allele, het_type, snp_class, snp_type, mol_type, genotype, map_loc_count,
+           function_class), variant_id) AS d
+  FROM variant_rows WHERE source = 'b149' AND map_key = 17 GROUP BY snp_name)"""
+
+UP_CONVERT_ANNOTATIONS_SQL = "WITH" + DONORS_CTE + """
+SELECT v.variant_id, v.map_key, v.snp_name, v.position,
+       CASE WHEN v.source = 'b149' AND v.map_key = 13 AND d.snp_name IS NOT NULL THEN d.d.allele ELSE v.allele END
+         AS allele,
+       CASE WHEN v.source = 'b149' AND v.map_key = 13 AND d.snp_name IS NOT NULL THEN d.d.maf_frequency
+            ELSE v.maf_frequency END AS maf_frequency,
+       CASE WHEN v.source = 'b149' AND v.map_key = 13 AND d.snp_name IS NOT NULL THEN d.d.function_class
+            ELSE v.function_class END AS function_class,
+       v.ancestral_allele
+FROM variant_rows v LEFT JOIN donors d ON d.snp_name = v.snp_name"""
+
+REMAP_WORKFLOW_SQL = "WITH" + PARSED_LINES_CTE + "," + DONORS_CTE + """,
+rows13 AS (
+  SELECT snp_name, chromosome, position, allele, maf_frequency, map_loc_count
+  FROM variant_rows WHERE source = 'b149' AND map_key = 13
+  UNION ALL
+  SELECT snp_name, chromosome, position, NULL, NULL, 0 FROM parsed WHERE reason IS NULL)
+SELECT r.snp_name, r.chromosome, r.position,
+       CASE WHEN d.snp_name IS NOT NULL THEN d.d.allele ELSE r.allele END AS allele,
+       CASE WHEN d.snp_name IS NOT NULL THEN d.d.maf_frequency ELSE r.maf_frequency END AS maf_frequency,
+       CASE WHEN d.snp_name IS NOT NULL THEN d.d.map_loc_count ELSE r.map_loc_count END AS map_loc_count
+FROM rows13 r LEFT JOIN donors d ON d.snp_name = r.snp_name"""
+
+UPDATE_MINOR_ALLELE_SQL = """
+WITH latest AS (
+  SELECT map_key, source, snp_name, chromosome, position, arg_max(maf_allele, ord) AS maf
+  FROM maf_updates WHERE maf_allele IS NOT NULL GROUP BY ALL)
+SELECT v.variant_id, coalesce(u.maf, v.maf_allele) AS maf_allele
+FROM variant_rows v LEFT JOIN latest u
+  ON u.map_key = v.map_key AND u.source = v.source AND u.snp_name = v.snp_name
+ AND u.chromosome = v.chromosome AND u.position = v.position"""
+
+# Latest row per diff key within one release on assembly 17.
+_DIFF_SIDE = """
+  SELECT chromosome, position, snp_name, map_key, allele,
+         arg_max(struct_pack(avg_hetro_score, std_error, orientation, maf_frequency, maf_sample_size, het_type,
+                             snp_class, snp_type, mol_type, genotype, map_loc_count, function_class, maf_allele,
+                             ancestral_allele, clinical_significance, ref_allele), variant_id) AS r
+  FROM variant_rows WHERE source = '{source}' AND map_key = 17 GROUP BY ALL"""
+
+DIFF_VARIANT_TABLES_SQL = ("WITH l AS (" + _DIFF_SIDE.format(source="b138") + "),\nr AS ("
+                           + _DIFF_SIDE.format(source="b149") + ")" + """
+SELECT CASE WHEN l.snp_name IS NOT NULL THEN l.chromosome ELSE r.chromosome END AS chromosome,
+       CASE WHEN l.snp_name IS NOT NULL THEN l.position ELSE r.position END AS position,
+       CASE WHEN l.snp_name IS NOT NULL THEN l.snp_name ELSE r.snp_name END AS snp_name,
+       CASE WHEN l.snp_name IS NOT NULL THEN l.map_key ELSE r.map_key END AS map_key,
+       CASE WHEN l.snp_name IS NOT NULL THEN l.allele ELSE r.allele END AS allele,
+       CASE WHEN l.snp_name IS NULL THEN 'added' WHEN r.snp_name IS NULL THEN 'removed'
+            WHEN round(coalesce(l.r.avg_hetro_score, 0), 2) = round(coalesce(r.r.avg_hetro_score, 0), 2)
+             AND round(coalesce(l.r.std_error, 0), 4) = round(coalesce(r.r.std_error, 0), 4)
+             AND round(coalesce(l.r.maf_frequency, 0), 4) = round(coalesce(r.r.maf_frequency, 0), 4)
+             AND l.r.orientation IS NOT DISTINCT FROM r.r.orientation
+             AND l.r.maf_sample_size IS NOT DISTINCT FROM r.r.maf_sample_size
+             AND l.r.het_type IS NOT DISTINCT FROM r.r.het_type
+             AND l.r.snp_class IS NOT DISTINCT FROM r.r.snp_class
+             AND l.r.snp_type IS NOT DISTINCT FROM r.r.snp_type
+             AND l.r.mol_type IS NOT DISTINCT FROM r.r.mol_type
+             AND l.r.genotype IS NOT DISTINCT FROM r.r.genotype
+             AND l.r.map_loc_count IS NOT DISTINCT FROM r.r.map_loc_count
+             AND l.r.function_class IS NOT DISTINCT FROM r.r.function_class
+             AND l.r.maf_allele IS NOT DISTINCT FROM r.r.maf_allele
+             AND l.r.ancestral_allele IS NOT DISTINCT FROM r.r.ancestral_allele
+             AND l.r.clinical_significance IS NOT DISTINCT FROM r.r.clinical_significance
+             AND l.r.ref_allele IS NOT DISTINCT FROM r.r.ref_allele THEN 'same'
+            ELSE 'changed' END AS status
+FROM l FULL OUTER JOIN r
+  ON l.chromosome IS NOT DISTINCT FROM r.chromosome AND l.position IS NOT DISTINCT FROM r.position
+ AND l.snp_name IS NOT DISTINCT FROM r.snp_name AND l.map_key IS NOT DISTINCT FROM r.map_key
+ AND l.allele IS NOT DISTINCT FROM r.allele""")
+
+VARIANT_SUMMARY_SCAN_SQL = """
+SELECT variant_id, allele, coalesce(avg_hetro_score, 0) AS avg_hetro_score, chromosome,
+       coalesce(maf_frequency, 0) AS maf_frequency, coalesce(maf_sample_size, 0) AS maf_sample_size,
+       coalesce(map_key, 0) AS map_key, coalesce(orientation, 0) AS orientation, coalesce(position, 0) AS position,
+       snp_name, source, coalesce(std_error, 0) AS std_error
+FROM variant_rows"""

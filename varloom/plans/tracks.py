@@ -172,3 +172,158 @@ def build_gff3_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'tracks')}/{TRACK_PREFIX.rstrip('_')}"
     build_tracks(spark, tables_dir, path)
     return read_tracks(spark, path)
+
+
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code
+# as its check, over tables registered under their names.
+
+# Genotype file chromosome: c of gt_chr<c>.xml.gz.
+_GT_CHR = r"regexp_extract(file_name, '^gt_chr(.*)\.xml\.gz$', 1)"
+_GT_FILE = r"regexp_full_match(file_name, 'gt_chr.*\.xml\.gz')"
+
+SCAN_POPULATIONS_SQL = f"""
+SELECT {_GT_CHR} AS file_chr, _popId AS pop_id, arg_max_null(_locPopId, rec_ord) AS strain
+FROM populations WHERE {_GT_FILE} GROUP BY ALL"""
+
+# Latest genotype entry per (file, variant): its distinct population ids, a null id last.
+POPULATIONS_PER_VARIANT_CTE = f"""
+gt AS (
+  SELECT {_GT_CHR} AS file_chr, _rsId AS rs_id, rec_ord,
+         flatten(list_transform(coalesce(SsInfo, []), lambda s: list_transform(coalesce(s.ByPop, []),
+                 lambda b: b._popId))) AS ids
+  FROM genotype_records WHERE {_GT_FILE}),
+latest AS (SELECT file_chr, rs_id, arg_max_null(ids, rec_ord) AS ids FROM gt GROUP BY ALL),
+variant_pops AS (
+  SELECT file_chr, rs_id, list_sort(list_distinct(ids))
+         || CASE WHEN list_contains(list_transform(ids, lambda x: x IS NULL), true)
+                 THEN [CAST(NULL AS VARCHAR)] ELSE [] END AS pop_ids
+  FROM latest)"""
+
+POPULATIONS_PER_VARIANT_SQL = "WITH" + POPULATIONS_PER_VARIANT_CTE + """
+SELECT file_chr, rs_id, pop_ids FROM variant_pops"""
+
+# Records of the track files: ds_ch<c>.xml.gz with c of at most two characters, not Un.
+TRACK_RECORDS_CTE = """
+track AS (
+  SELECT *, substr(file_name, 6, length(file_name) - 12) AS file_chr FROM rs_records
+  WHERE starts_with(file_name, 'ds_ch') AND ends_with(file_name, '.xml.gz')
+    AND length(file_name) - 12 BETWEEN 0 AND 2
+    AND lower(substr(file_name, 6, length(file_name) - 12)) <> 'un')"""
+
+STRAIN_LISTS_SQL = "WITH" + TRACK_RECORDS_CTE + "," + POPULATIONS_PER_VARIANT_CTE + r"""
+SELECT t.rec_ord, CASE WHEN len(p.pop_ids) > 0 THEN regexp_replace(array_to_string(
+         list_transform(p.pop_ids, lambda x: coalesce(x, 'null')), ','), '[ \[\]]', '', 'g') END AS strain
+FROM track t LEFT JOIN variant_pops p ON p.file_chr = t.file_chr AND p.rs_id = t._rsId"""
+
+STRAIN_NAMES_SQL = ("WITH" + TRACK_RECORDS_CTE + "," + POPULATIONS_PER_VARIANT_CTE + ",\nnames AS ("
+                    + SCAN_POPULATIONS_SQL + r"""),
+ids AS (SELECT file_chr, rs_id, unnest(pop_ids) AS pop_id FROM variant_pops),
+named AS (
+  SELECT i.file_chr, i.rs_id, coalesce(n.strain, i.pop_id) AS name
+  FROM ids i LEFT JOIN names n ON n.file_chr = i.file_chr AND n.pop_id = i.pop_id),
+lists AS (
+  SELECT file_chr, rs_id, list_sort(list_distinct(list(name))) || CASE WHEN count(*) > count(name)
+         THEN [CAST(NULL AS VARCHAR)] ELSE [] END AS names
+  FROM named GROUP BY ALL)
+SELECT t.rec_ord, CASE WHEN len(l.names) > 0 THEN regexp_replace(array_to_string(
+         list_transform(l.names, lambda x: coalesce(x, 'null')), ','), '[ \[\]]', '', 'g') END AS strain
+FROM track t LEFT JOIN lists l ON l.file_chr = t.file_chr AND l.rs_id = t._rsId""")
+
+GFF3_FILES_SQL = "WITH" + TRACK_RECORDS_CTE + """
+SELECT DISTINCT 'Rnor_6.0' AS label, file_chr, 'dbSNP_Rnor_6.0_chr' || file_chr || '.gff3' AS file_name,
+       '##gff-version 3' AS first_line
+FROM track"""
+
+# Most frequent non-empty validation text per track record, ties to the lowest.
+TOP_VALIDATION_CTE = TRACK_RECORDS_CTE + """,
+ss AS (SELECT rec_ord, unnest(Ss) AS s FROM track),
+counted AS (
+  SELECT rec_ord, s._validated AS val, count(*) AS n FROM ss
+  WHERE s._validated IS NOT NULL AND s._validated <> '' GROUP BY ALL),
+top AS (SELECT rec_ord, arg_min(val, (-n, val)) AS validated FROM counted GROUP BY rec_ord),
+validation AS (SELECT t.rec_ord, top.validated FROM track t LEFT JOIN top USING (rec_ord))"""
+
+TOP_VALIDATION_SQL = "WITH" + TOP_VALIDATION_CTE + """
+SELECT rec_ord, validated FROM validation"""
+
+# Feature loci of Rnor_6.0 elements: a null or empty start counts as 0, the
+# last locus at a (chromosome, position) of an element is kept.
+FEATURE_LOCI_CTE = TOP_VALIDATION_CTE + """,
+asm AS (SELECT rec_ord, unnest(Assembly) AS a, unnest(generate_series(1, len(Assembly))) AS asm_ord FROM track),
+el AS (SELECT * FROM asm WHERE a._groupLabel = 'Rnor_6.0'),
+comp AS (
+  SELECT rec_ord, asm_ord, unnest(a.Component) AS c, unnest(generate_series(1, len(a.Component))) AS ci FROM el),
+ml AS (
+  SELECT rec_ord, asm_ord, ci, c._chromosome AS chromosome, c._start AS start, unnest(c.MapLoc) AS m,
+         unnest(generate_series(1, len(c.MapLoc))) AS mi
+  FROM comp),
+usable AS (
+  SELECT *, TRY_CAST(CASE WHEN start IS NULL OR start = '' THEN 0 ELSE CAST(start AS BIGINT) END
+                     + CAST(m._asnFrom AS BIGINT) + 1 AS INTEGER) AS position
+  FROM ml
+  WHERE (start IS NULL OR start = '' OR (regexp_full_match(start, '[+-]?[0-9]+')
+                                         AND TRY_CAST(start AS INTEGER) IS NOT NULL))
+    AND regexp_full_match(m._asnFrom, '[+-]?[0-9]+') AND TRY_CAST(m._asnFrom AS INTEGER) IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_ord, asm_ord, chromosome, position ORDER BY ci DESC, mi DESC) AS rn,
+         row_number() OVER (PARTITION BY rec_ord, asm_ord ORDER BY ci DESC, mi DESC) AS from_end
+  FROM usable WHERE position IS NOT NULL),
+classes AS (
+  SELECT *, list_filter(list_transform(coalesce(m.FxnSet, []), lambda f: f._fxnClass),
+                        lambda x: x IS NOT NULL AND x <> '') AS cls
+  FROM ranked WHERE rn = 1),
+own AS (
+  SELECT *, list_filter(cls, lambda x, i: list_position(cls, x) = i) AS dist,
+         nullif(m.FxnSet[-1]._readingFrame, '') AS reading_frame
+  FROM classes),
+feat AS (
+  SELECT *, CASE WHEN len(dist) > 1 THEN list_filter(dist, lambda x: x <> 'reference') ELSE dist END AS types
+  FROM own)"""
+
+FEATURE_LOCI_SQL = "WITH" + FEATURE_LOCI_CTE + """
+SELECT rec_ord, CAST(asm_ord AS INTEGER) AS asm_ord, 'Rnor_6.0' AS label, chromosome, position FROM feat"""
+
+HIT_CLASSES_SQL = "WITH" + FEATURE_LOCI_CTE + """
+SELECT rec_ord, CAST(asm_ord AS INTEGER) AS asm_ord,
+       CASE WHEN count(*) > 1 THEN 'dbSNP_moreThanOneHit' ELSE 'dbSNP_uniqueInContig' END AS hit_class
+FROM feat GROUP BY rec_ord, asm_ord"""
+
+MAP_WEIGHT_SQL = "WITH" + FEATURE_LOCI_CTE + """
+SELECT DISTINCT f.rec_ord, CAST(f.asm_ord AS INTEGER) AS asm_ord,
+       CASE WHEN len(e.a.SnpStat) > 0 THEN coalesce(e.a.SnpStat[-1]._mapWeight, 'null') END AS map_weight
+FROM feat f JOIN el e ON e.rec_ord = f.rec_ord AND e.asm_ord = f.asm_ord"""
+
+READING_FRAME_SQL = "WITH" + FEATURE_LOCI_CTE + """
+SELECT rec_ord, CAST(asm_ord AS INTEGER) AS asm_ord, chromosome, position, reading_frame FROM feat"""
+
+# Feature types, shared from the element's last locus when the element has a
+# map statistic or the record a validation value.
+FEATURE_TYPES_SQL = "WITH" + FEATURE_LOCI_CTE + """,
+last_locus AS (SELECT rec_ord, asm_ord, types AS last_types FROM feat WHERE from_end = 1),
+shared AS (
+  SELECT f.rec_ord, f.asm_ord, f.chromosome, f.position,
+         CASE WHEN coalesce(len(e.a.SnpStat) > 0, false) OR v.validated IS NOT NULL THEN l.last_types
+              ELSE f.types END AS types
+  FROM feat f JOIN el e ON e.rec_ord = f.rec_ord AND e.asm_ord = f.asm_ord
+  JOIN last_locus l ON l.rec_ord = f.rec_ord AND l.asm_ord = f.asm_ord
+  JOIN validation v ON v.rec_ord = f.rec_ord),
+typed AS (
+  SELECT rec_ord, asm_ord, chromosome, position, unnest(generate_series(1, len(types))) AS type_ord,
+         unnest(types) AS type
+  FROM shared WHERE len(types) > 0
+  UNION ALL
+  SELECT rec_ord, asm_ord, chromosome, position, 0, NULL FROM shared WHERE len(types) = 0)
+SELECT rec_ord, CAST(asm_ord AS INTEGER) AS asm_ord, chromosome, position, CAST(type_ord AS INTEGER) AS type_ord,
+       type
+FROM typed"""
+
+FEATURE_TYPES_PER_LOCUS_SQL = "WITH" + FEATURE_LOCI_CTE + """,
+typed AS (
+  SELECT rec_ord, asm_ord, chromosome, position, unnest(generate_series(1, len(types))) AS type_ord,
+         unnest(types) AS type
+  FROM feat WHERE len(types) > 0
+  UNION ALL
+  SELECT rec_ord, asm_ord, chromosome, position, 0, NULL FROM feat WHERE len(types) = 0)
+SELECT rec_ord, CAST(asm_ord AS INTEGER) AS asm_ord, chromosome, position, CAST(type_ord AS INTEGER) AS type_ord,
+       type
+FROM typed"""
