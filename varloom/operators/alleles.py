@@ -15,7 +15,11 @@ def explode_loci(records: DataFrame, per_locus_chromosome: bool = False) -> Data
     By default every locus is filed under the record's assigned chromosome;
     with ``per_locus_chromosome`` each keeps its own component's chromosome.
     """
-    out = records.select("*", F.posexplode("loci").alias("_pos", "_locus"))
+    # The outer form plus a null filter keeps the optimizer from inferring a
+    # size(loci) > 0 filter below the projection, which would compute the
+    # loci array twice.
+    out = records.select("*", F.posexplode_outer("loci").alias("_pos", "_locus")).filter(
+        F.col("_pos").isNotNull())
     chromosome = F.col("_locus.component_chromosome") if per_locus_chromosome else F.col("chromosome")
     return out.withColumns({
         "locus_ord": (F.col("_pos") + 1).cast("int"),
@@ -57,4 +61,4 @@ def drop_reference_tokens(loci: DataFrame) -> DataFrame:
 
 def explode_tokens(loci: DataFrame) -> DataFrame:
     """One row per remaining token, keeping its original ordinal."""
-    return loci.select("*", F.inline("tokens")).drop("tokens")
+    return loci.select("*", F.inline_outer("tokens")).filter(F.col("allele_ord").isNotNull()).drop("tokens")

@@ -45,3 +45,22 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
     numbered = joined.withColumn(
         out, (start_col + F.col("_nr_offset") + F.col("_nr_id") - F.col("_nr_first")).cast("bigint"))
     return numbered.drop("_nr_id", "_nr_part", "_nr_offset", "_nr_first")
+
+
+def number_staged(staged: DataFrame, out: str = "row_no", start: int = 1) -> DataFrame:
+    """Add ``out``: a dense number per row of a staged (checkpointed) DataFrame.
+
+    A staged DataFrame keeps its partitions and row order when recomputed, so
+    ``monotonically_increasing_id`` is stable on it. Per-partition counts (one
+    row per partition) are prefix-summed and broadcast; no row moves. The
+    numbers follow partition order, not any column order.
+    """
+    tagged = staged.withColumn("_ns_id", F.monotonically_increasing_id()).withColumn(
+        "_ns_part", F.shiftright("_ns_id", _PARTITION_SHIFT))
+    counts = tagged.groupBy("_ns_part").agg(F.count(F.lit(1)).alias("_ns_count"))
+    before = Window.orderBy("_ns_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_ns_part", F.coalesce(F.sum("_ns_count").over(before), F.lit(0)).alias("_ns_offset"))
+    joined = tagged.join(F.broadcast(offsets), "_ns_part")
+    place = F.col("_ns_id") - F.shiftleft(F.col("_ns_part"), _PARTITION_SHIFT)
+    return joined.withColumn(out, (F.lit(start) + F.col("_ns_offset") + place).cast("bigint")).drop(
+        "_ns_id", "_ns_part", "_ns_offset")

@@ -48,8 +48,8 @@ def with_assigned_chromosome(records: DataFrame, group_label: str = DEFAULT_GROU
     '?' when nothing is placed. ``passes`` is true when it equals the file's
     chromosome exactly.
     """
-    placed = placed_components(group_label)
-    chromosome = F.when(F.size(placed) > 0, _last(placed)["_chromosome"]).otherwise(F.lit("?"))
+    last = _last(placed_components(group_label))
+    chromosome = F.when(last.isNull(), F.lit("?")).otherwise(last["_chromosome"])
     out = records.withColumn("chromosome", chromosome)
     return out.withColumn("passes", F.coalesce(F.col("chromosome") == F.col("file_chr"), F.lit(False)))
 
@@ -70,26 +70,25 @@ def with_heterozygosity(records: DataFrame) -> DataFrame:
     value that is missing or is not a number; each field comes from the last
     element that got that far.
     """
-    het = or_empty("Het")
-    reached_value = F.filter(het, lambda h: is_double(h["_value"]))
-    reached_error = F.filter(reached_value, lambda h: is_double(h["_stdError"]))
-    return records.withColumns({
-        "avg_hetro_score": double_or_null(_last(reached_value)["_value"]),
-        "std_error": double_or_null(_last(reached_error)["_stdError"]),
-        "het_type": _last(reached_error)["_type"],
-    })
+    # Staged as a column first, so each filtered list is computed once.
+    out = records.withColumn("_het_value", F.filter(or_empty("Het"), lambda h: is_double(h["_value"])))
+    out = out.withColumn("_het_error", _last(F.filter("_het_value", lambda h: is_double(h["_stdError"]))))
+    return out.withColumns({
+        "avg_hetro_score": double_or_null(_last(F.col("_het_value"))["_value"]),
+        "std_error": double_or_null(F.col("_het_error._stdError")),
+        "het_type": F.col("_het_error._type"),
+    }).drop("_het_value", "_het_error")
 
 
 def with_frequency(records: DataFrame) -> DataFrame:
     """maf_frequency, maf_sample_size and the raw maf_allele, field by field."""
-    freq = or_empty("Frequency")
-    reached_freq = F.filter(freq, lambda f: is_double(f["_freq"]))
-    reached_size = F.filter(reached_freq, lambda f: is_int(f["_sampleSize"]))
-    return records.withColumns({
-        "maf_frequency": double_or_null(_last(reached_freq)["_freq"]),
-        "maf_sample_size": int_or_null(_last(reached_size)["_sampleSize"]),
-        "maf_allele": _last(reached_size)["_allele"],
-    })
+    out = records.withColumn("_freq_value", F.filter(or_empty("Frequency"), lambda f: is_double(f["_freq"])))
+    out = out.withColumn("_freq_size", _last(F.filter("_freq_value", lambda f: is_int(f["_sampleSize"]))))
+    return out.withColumns({
+        "maf_frequency": double_or_null(_last(F.col("_freq_value"))["_freq"]),
+        "maf_sample_size": int_or_null(F.col("_freq_size._sampleSize")),
+        "maf_allele": F.col("_freq_size._allele"),
+    }).drop("_freq_value", "_freq_size")
 
 
 def with_sequence(records: DataFrame) -> DataFrame:
@@ -119,11 +118,11 @@ def with_clinical_significance(records: DataFrame) -> DataFrame:
         return F.filter(or_empty(p["ClinicalSignificance"]), lambda v: v.isNotNull())
 
     having = F.filter(or_empty("Phenotype"), lambda p: F.size(values(p)) > 0)
-    last = _last(having)
-    text = F.when(last.isNotNull(), F.array_join(values(last), "; "))
-    return records.withColumn("clinical_significance", text).withColumn(
+    out = records.withColumn("_last_phenotype", _last(having))
+    text = F.when(F.col("_last_phenotype").isNotNull(), F.array_join(values(F.col("_last_phenotype")), "; "))
+    return out.withColumn("clinical_significance", text).withColumn(
         "is_clinical", non_empty("clinical_significance")
-    )
+    ).drop("_last_phenotype")
 
 
 def with_merge_history(records: DataFrame) -> DataFrame:

@@ -63,17 +63,25 @@ def next_variant_ids(new_rows: DataFrame, stored: DataFrame, order_by: list[str]
 
 
 def new_variant_rows(candidates: DataFrame, stored: DataFrame, source: str, map_key: int,
-                     order_by: list[str] = LOAD_ORDER, null_safe: bool = False) -> DataFrame:
+                     order_by: list[str] = LOAD_ORDER, null_safe: bool = False,
+                     sequence: str | None = None, top_id: int | None = None) -> DataFrame:
     """Candidate rows that a guarded append stores, with fresh ids, in table layout.
 
     Candidates all belong to one release and assembly, so only stored rows of
     that release and assembly are compared; on a partitioned table the filter
-    prunes every other partition.
+    prunes every other partition. With ``sequence``, the name of a unique
+    positive number already on each candidate, a new id is ``top_id`` plus
+    that number, so no further ordering pass is needed; otherwise new rows
+    are numbered densely in ``order_by`` order.
     """
     firsts = first_per_key(candidates, VARIANT_KEY, order_by, null_safe)
     in_scope = stored.filter((F.col("source") == source) & (F.col("map_key") == map_key))
     fresh = absent_from(firsts, in_scope, VARIANT_KEY, null_safe)
-    with_ids = next_variant_ids(fresh, stored, order_by + VARIANT_KEY)
+    if sequence is None:
+        with_ids = next_variant_ids(fresh, stored, order_by + VARIANT_KEY)
+    else:
+        top = top_id if top_id is not None else (stored.agg(F.max("variant_id")).first()[0] or 0)
+        with_ids = fresh.withColumn("variant_id", (F.lit(top) + F.col(sequence)).cast("bigint"))
     return with_ids.select(*VARIANT_NAMES)
 
 

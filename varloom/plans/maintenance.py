@@ -34,7 +34,7 @@ def variant_store(tables_dir: str, work_dir: str) -> StoredTable:
     """The variant table of a folder, with appends going to a work folder."""
     return StoredTable(schema=VARIANT_SCHEMA, write_path=table_path(work_dir, "variant_rows"),
                        read_paths=(table_path(tables_dir, "variant_rows"),),
-                       partition_by=tuple(VARIANT_PARTITIONS), columns=tuple(VARIANT_NAMES))
+                       partition_by=tuple(VARIANT_PARTITIONS), columns=tuple(VARIANT_NAMES), sort_by=("position",))
 
 
 def write_table_version(table: DataFrame, path: str) -> None:

@@ -35,6 +35,7 @@ class StoredTable:
     read_paths: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     columns: tuple[str, ...] = field(default=())
+    sort_by: tuple[str, ...] = ()
 
     def _all_paths(self) -> list[str]:
         paths = list(self.read_paths)
@@ -57,10 +58,16 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows at the write location."""
         names = list(self.columns) or [f.name for f in self.schema.fields]
-        writer = rows.select(*names).write.mode("append")
+        out = rows.select(*names)
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self.write_path)
+            # Range-partitioning on the partition columns and then the sort
+            # columns gives each task a contiguous, sorted slice: few files per
+            # folder, a large chromosome spread over many tasks, and tight
+            # min/max statistics for position filters.
+            out = out.repartitionByRange(*self.partition_by, *self.sort_by)
+            out.write.mode("append").partitionBy(*self.partition_by).parquet(self.write_path)
+        else:
+            out.write.mode("append").parquet(self.write_path)
 
 
 @dataclass(frozen=True)
@@ -79,13 +86,13 @@ class LoadTables:
     @staticmethod
     def over(read_folders: list[str], write_folder: str) -> "LoadTables":
         """Tables read from ``read_folders`` plus ``write_folder``, appended at ``write_folder``."""
-        def make(name, schema, partition_by=(), columns=()):
+        def make(name, schema, partition_by=(), columns=(), sort_by=()):
             return StoredTable(schema=schema, write_path=table_path(write_folder, name),
                                read_paths=tuple(table_path(f, name) for f in read_folders),
-                               partition_by=tuple(partition_by), columns=tuple(columns))
+                               partition_by=tuple(partition_by), columns=tuple(columns), sort_by=tuple(sort_by))
 
         return LoadTables(
-            variants=make("variant_rows", VARIANT_SCHEMA, VARIANT_PARTITIONS, VARIANT_NAMES),
+            variants=make("variant_rows", VARIANT_SCHEMA, VARIANT_PARTITIONS, VARIANT_NAMES, ("position",)),
             hgvs=make("hgvs_names", HGVS_SCHEMA),
             merges=make("merge_history", MERGE_SCHEMA),
         )
