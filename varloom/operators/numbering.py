@@ -1,8 +1,8 @@
 """Dense, ordered numbering of rows without a single-partition window.
 
 A global ``row_number()`` moves every row into one task. Here the rows are
-range-partitioned on the order, sorted within partitions and checkpointed,
-which fixes each row's partition and place. Spark's
+staged, range-partitioned on the order and sorted within partitions, which
+fixes each row's partition and place. Spark's
 ``monotonically_increasing_id`` then equals (partition << 33) + place, so a
 small table of per-partition counts, prefix-summed and broadcast, turns it
 into a dense number. The count table has at most one row per partition and
@@ -24,14 +24,20 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
                 partitions: int | None = None) -> DataFrame:
     """Add ``out``: start, start+1, ... in ``order_by`` order, restarting per ``within`` group.
 
-    Ties in ``order_by`` are numbered in an unspecified but fixed order.
+    The rows are staged once (a reliable checkpoint), so the range
+    partitioner's sampling pass and the shuffle read the staged rows instead
+    of computing them twice. Range partitioning and sorting a staged input on
+    a total order is deterministic, so a recomputed task numbers its rows the
+    same way. Rows tied on the whole order should be identical; they are then
+    interchangeable.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     within = list(within or [])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in within + order_by]
-    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    staged = rows.checkpoint(eager=True)
+    ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_nr_id", F.monotonically_increasing_id()).withColumn(
         "_nr_part", F.shiftright("_nr_id", _PARTITION_SHIFT))
     groups = ["_nr_part"] + within

@@ -127,18 +127,20 @@ def with_clinical_significance(records: DataFrame) -> DataFrame:
 
 def with_merge_history(records: DataFrame) -> DataFrame:
     """``merges``: (old_snp_name, build_id) pairs, the last parsable entry per old id."""
-    entries = F.filter(or_empty("MergeHistory"),
-                       lambda m: m["_rsId"].isNotNull() & is_int(m["_buildId"]))
+    staged = records.withColumn("_merge_entries", F.filter(
+        or_empty("MergeHistory"), lambda m: m["_rsId"].isNotNull() & is_int(m["_buildId"])))
+    # A column reference, so the lambda does not recompute the list per element.
+    entries = F.col("_merge_entries")
     last_per_id = F.filter(
         entries,
         lambda m, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
                                lambda later: later["_rsId"] == m["_rsId"]),
     )
-    return records.withColumn("merges", F.transform(
+    return staged.withColumn("merges", F.transform(
         last_per_id,
         lambda m: F.struct(F.concat(F.lit("rs"), m["_rsId"]).alias("old_snp_name"),
                            int_or_null(m["_buildId"]).alias("build_id")),
-    ))
+    )).drop("_merge_entries")
 
 
 def with_loci(records: DataFrame, group_label: str = DEFAULT_GROUP_LABEL) -> DataFrame:

@@ -24,9 +24,17 @@ FEATURE_ORDER = ["file_chr", "chromosome", "position", "rec_ord", "asm_ord", "ty
 BROADCAST_POPULATION_LIMIT = 1_000_000
 
 
-def top_validation(ss: Column) -> Column:
-    """Most frequent non-empty validation text of the submissions; ties go to the lowest text."""
-    values = F.filter(F.transform(or_empty(ss), lambda s: s["_validated"]), lambda v: non_empty(v))
+def validation_values(ss: Column) -> Column:
+    """Non-empty validation texts of the submissions."""
+    return F.filter(F.transform(or_empty(ss), lambda s: s["_validated"]), lambda v: non_empty(v))
+
+
+def top_validation(values: Column) -> Column:
+    """Most frequent text of a list; ties go to the lowest text.
+
+    ``values`` must be a column reference, as the lambda re-evaluates what it
+    captures once per element.
+    """
     counted = F.transform(F.array_distinct(values), lambda v: F.struct(
         (-F.size(F.filter(values, lambda w: w == v))).alias("neg_count"), v.alias("value")))
     return F.try_element_at(F.array_sort(counted), F.lit(1))["value"]
@@ -35,10 +43,11 @@ def top_validation(ss: Column) -> Column:
 def with_track_fields(records: DataFrame) -> DataFrame:
     """Record-level track attributes: the first observed text and the top validation."""
     seq = F.try_element_at(F.col("Sequence"), F.lit(-1))
-    return records.withColumns({
+    staged = records.withColumn("_validations", validation_values(F.col("Ss")))
+    return staged.withColumns({
         "observed_track": F.try_element_at(seq["Observed"], F.lit(1)),
-        "validated": top_validation(F.col("Ss")),
-    })
+        "validated": top_validation(F.col("_validations")),
+    }).drop("_validations")
 
 
 def own_types(fxn_sets: Column) -> Column:
@@ -54,7 +63,7 @@ def last_reading_frame(fxn_sets: Column) -> Column:
 
 
 def _element_loci(assembly: Column) -> Column:
-    """Feature loci of one assembly element, repeated (chromosome, position) kept last."""
+    """Feature loci of one assembly element in document order, before repeats are collapsed."""
     raw = F.flatten(F.transform(or_empty(assembly["Component"]), lambda c: F.transform(
         or_empty(c["MapLoc"]), lambda m: F.struct(
             c["_chromosome"].alias("chromosome"), c["_start"].alias("start"),
@@ -66,9 +75,17 @@ def _element_loci(assembly: Column) -> Column:
          + int_or_null(l["asn_from"]) + 1).try_cast("int").alias("position"),
         own_types(l["fxn_sets"]).alias("types"),
         last_reading_frame(l["fxn_sets"]).alias("reading_frame")))
-    placed = F.filter(placed, lambda l: l["position"].isNotNull())
-    return F.filter(placed, lambda l, i: ~F.exists(
-        F.slice(placed, i + 2, F.size(placed)),
+    return F.filter(placed, lambda l: l["position"].isNotNull())
+
+
+def _keep_last_per_place(loci: Column) -> Column:
+    """Loci whose (chromosome, position) does not come again later in the list.
+
+    ``loci`` must be a column reference: a lambda re-evaluates any expression
+    it captures, once per element.
+    """
+    return F.filter(loci, lambda l, i: ~F.exists(
+        F.slice(loci, i + 2, F.size(loci)),
         lambda later: later["chromosome"].eqNullSafe(l["chromosome"]) & (later["position"] == l["position"])))
 
 
@@ -88,14 +105,14 @@ def feature_loci(records: DataFrame, labels=DEFAULT_LABELS, per_locus_types: boo
         *kept,
         F.posexplode(or_empty("Assembly")).alias("_asm_pos", "_asm"),
     ).filter(F.col("_asm._groupLabel").isin(list(labels)))
-    loci = _element_loci(F.col("_asm"))
     stats = F.col("_asm.SnpStat")
     has_stats = F.coalesce(F.size(stats) > 0, F.lit(False))
-    elements = asm.select(
+    staged = asm.withColumn("_all_loci", _element_loci(F.col("_asm")))
+    elements = staged.select(
         *kept,
         (F.col("_asm_pos") + 1).cast("int").alias("asm_ord"),
         F.col("_asm._groupLabel").alias("label"),
-        loci.alias("_loci"),
+        _keep_last_per_place(F.col("_all_loci")).alias("_loci"),
         F.when(has_stats, F.coalesce(F.try_element_at(stats, F.lit(-1))["_mapWeight"], F.lit("null")))
         .alias("map_weight"),
         (F.lit(False) if per_locus_types else (has_stats | F.col("validated").isNotNull())).alias("_shared"),
