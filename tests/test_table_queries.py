@@ -9,6 +9,7 @@ import pytest
 from oracle import diff_report, duck_rows, normalized
 from varloom.plans import genome as G
 from varloom.plans import maintenance as M
+from varloom.plans import quality as Q
 from varloom.plans import tracks as T
 
 CASES = {
@@ -23,6 +24,7 @@ CASES = {
     "update_minor_allele": (M.update_minor_allele, M.UPDATE_MINOR_ALLELE_SQL),
     "diff_variant_tables": (M.diff_variant_tables, M.DIFF_VARIANT_TABLES_SQL),
     "variant_summary_scan": (M.variant_summary_scan, M.VARIANT_SUMMARY_SCAN_SQL),
+    "flag_anomalies": (Q.flag_anomalies, Q.FLAG_ANOMALIES_SQL),
     "scan_populations": (T.scan_populations, T.SCAN_POPULATIONS_SQL),
     "populations_per_variant": (T.populations_per_variant, T.POPULATIONS_PER_VARIANT_SQL),
     "strain_lists": (T.strain_lists, T.STRAIN_LISTS_SQL),
