@@ -22,32 +22,38 @@ def lines_as_tiles(genome_lines: DataFrame) -> DataFrame:
     ).dropDuplicates(["map_key", "chromosome", "tile"])
 
 
-def tiles_from_lines(genome_lines: DataFrame, width: int = TILE_WIDTH,
-                     line_width: int = LINE_WIDTH) -> DataFrame:
-    """Regroup sequence lines into upper-cased tiles of ``width`` bases.
-
-    Each line is cut where it crosses a tile boundary, and the pieces of one
-    tile are joined in position order. A tile gathers at most
-    ``width / line_width + 2`` pieces, so no group grows with the genome.
+def tiles_from_pieces(pieces: DataFrame, width: int = TILE_WIDTH) -> DataFrame:
+    """Regroup sequence text into upper-cased tiles of ``width`` bases.
+
+    ``pieces`` has ``map_key, chromosome, offset, bases``, where ``offset`` is
+    the 0-based position of the piece's first base. Each piece is cut where
+    it crosses a tile boundary, and the cuts of one tile are joined in
+    position order. A tile gathers about ``width / piece length + 2`` cuts,
+    so no group grows with the genome.
     """
-    lines = genome_lines.dropDuplicates(["map_key", "chromosome", "line_no"])
-    first = F.col("line_no") * line_width  # 0-based offset of the line's first base
+    first = F.col("offset")
     last = first + F.length("bases") - 1
-    pieces = (
-        lines.withColumn("t", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
+    cuts = (
+        pieces.filter(F.length("bases") > 0)
+        .withColumn("t", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
         .withColumn("lo", F.greatest(first, F.col("t") * width))
         .withColumn("hi", F.least(last, F.col("t") * width + width - 1))
         .select(
-            "map_key", "chromosome", F.col("t").cast("bigint").alias("tile"),
-            F.col("lo").alias("offset"),
-            F.upper(F.expr("substring(bases, cast(lo - line_no * %d + 1 as int), cast(hi - lo + 1 as int))"
-                           % line_width)).alias("piece"),
+            "map_key", "chromosome", F.col("t").cast("bigint").alias("tile"), F.col("lo").alias("start"),
+            F.upper(F.expr("substring(bases, cast(lo - offset + 1 as int), cast(hi - lo + 1 as int))")).alias("cut"),
         )
-        .filter(F.length("piece") > 0)
     )
     return (
-        pieces.groupBy("map_key", "chromosome", "tile")
-        .agg(F.array_sort(F.collect_list(F.struct("offset", "piece"))).alias("parts"))
+        cuts.groupBy("map_key", "chromosome", "tile")
+        .agg(F.array_sort(F.collect_list(F.struct("start", "cut"))).alias("parts"))
         .select("map_key", "chromosome", "tile",
-                F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("bases"))
+                F.array_join(F.transform("parts", lambda p: p["cut"]), "").alias("bases"))
     )
+
+
+def tiles_from_lines(genome_lines: DataFrame, width: int = TILE_WIDTH,
+                     line_width: int = LINE_WIDTH) -> DataFrame:
+    """Regroup numbered sequence lines into upper-cased tiles of ``width`` bases."""
+    lines = genome_lines.dropDuplicates(["map_key", "chromosome", "line_no"])
+    return tiles_from_pieces(lines.select("map_key", "chromosome", (F.col("line_no") * line_width).alias("offset"),
+                                          "bases"), width)
