@@ -119,14 +119,20 @@ def diff_releases(left: DataFrame, right: DataFrame, key: list[str] = DIFF_KEY)
     columns compare exactly, two nulls being equal.
     """
     compared = [c for c in VARIANT_NAMES if c not in key + ["variant_id", "source"]]
+    # Null-safe key columns: the key part as text plus a null flag. Grouping
+    # and joining on the same plain columns lets the join reuse the
+    # aggregate's partitioning instead of shuffling again.
+    safe = [c for k in key for c in (f"_v_{k}", f"_n_{k}")]
 
     def latest(side: DataFrame, tag: str) -> DataFrame:
-        return side.groupBy(*[F.col(k).alias(f"{tag}{k}") for k in key]).agg(
-            F.max_by(F.struct(*compared), "variant_id").alias(tag))
+        keyed = side.select(
+            *[x for k in key for x in (F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_v_{k}"),
+                                       F.col(k).isNull().alias(f"_n_{k}"))],
+            F.struct(*key).alias("_key"), *compared, "variant_id")
+        return keyed.groupBy(*safe).agg(
+            F.max_by(F.struct("_key", *compared), "variant_id").alias(tag))
 
-    lhs, rhs = latest(left, "_l"), latest(right, "_r")
-    on = [lhs[f"_l{k}"].eqNullSafe(rhs[f"_r{k}"]) for k in key]
-    joined = lhs.join(rhs, reduce(lambda a, b: a & b, on), "full_outer")
+    joined = latest(left, "_l").join(latest(right, "_r"), safe, "full_outer")
 
     def equal(c: str) -> Column:
         lc, rc = F.col(f"_l.{c}"), F.col(f"_r.{c}")
@@ -138,10 +144,8 @@ def diff_releases(left: DataFrame, right: DataFrame, key: list[str] = DIFF_KEY)
     status = (F.when(F.col("_l").isNull(), F.lit("added"))
               .when(F.col("_r").isNull(), F.lit("removed"))
               .when(all_equal, F.lit("same")).otherwise(F.lit("changed")))
-    on_left = F.col("_l").isNotNull()
-    return joined.select(
-        *[F.when(on_left, F.col(f"_l{k}")).otherwise(F.col(f"_r{k}")).alias(k) for k in key],
-        status.alias("status"))
+    side_key = F.coalesce(F.col("_l._key"), F.col("_r._key"))
+    return joined.select(*[side_key[k].alias(k) for k in key], status.alias("status"))
 
 
 def summary_scan(table: DataFrame) -> DataFrame:
