@@ -74,9 +74,16 @@ def new_variant_rows(candidates: DataFrame, stored: DataFrame, source: str, map_
     that number, so no further ordering pass is needed; otherwise new rows
     are numbered densely in ``order_by`` order.
     """
-    firsts = first_per_key(candidates, VARIANT_KEY, order_by, null_safe)
     in_scope = stored.filter((F.col("source") == source) & (F.col("map_key") == map_key))
-    fresh = absent_from(firsts, in_scope, VARIANT_KEY, null_safe)
+    if null_safe:
+        fresh = absent_from(first_per_key(candidates, VARIANT_KEY, order_by, null_safe=True), in_scope,
+                            VARIANT_KEY, null_safe=True)
+    else:
+        # A key with a null part never matches a stored key, so those rows go
+        # straight through; only complete keys are deduplicated and compared.
+        complete = candidates.filter(~_any_null(VARIANT_KEY))
+        firsts = first_per_key(complete, VARIANT_KEY, order_by, null_safe=True)
+        fresh = absent_from(firsts, in_scope, VARIANT_KEY).unionByName(candidates.filter(_any_null(VARIANT_KEY)))
     if sequence is None:
         with_ids = next_variant_ids(fresh, stored, order_by + VARIANT_KEY)
     else:
