@@ -42,9 +42,10 @@ def track_features(records: DataFrame, genotypes: DataFrame, populations: DataFr
     With ``populations`` the strain attribute carries population names.
     """
     tracked = with_track_fields(select_track_records(records))
+    loci = collapse_loci(tracked, labels, per_locus_types)
     names = population_names(populations) if populations is not None else None
-    tracked = with_strains(tracked, variant_populations(genotypes), names)
-    return type_rows(collapse_loci(tracked, labels, per_locus_types, carry=("strain",)))
+    # Joined on the narrow locus rows, so whole nested records are never shuffled.
+    return type_rows(with_strains(loci, variant_populations(genotypes), names))
 
 
 def track_lines(records: DataFrame, genotypes: DataFrame, populations: DataFrame | None = None,
