@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from varloom.functions.alleles import complement, observed_alleles, to_plus_strand
 from varloom.functions.lists import truncate_list_text
 from varloom.operators.maintenance import diff_releases
+from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
 from varloom.sources.xml import read_variant_xml
@@ -105,6 +106,28 @@ def test_list_attribute_edge_cases(spark):
     assert row.only_ref == ["reference"] and row.mixed == ["x", "y"] and row.frame is None and row.top == "a"
 
 
+def test_fields_come_from_the_last_element_that_read_them(spark):
+    het = "array<struct<_value:string,_stdError:string,_type:string>>"
+    freq = "array<struct<_freq:string,_sampleSize:string,_allele:string>>"
+    # Made-up elements: a later element whose reading stops early leaves earlier fields in place.
+    rows = [
+        (1, [("0.1", "0.01", "EST"), ("0.2", "0.02", None)], [("0.3", "12", "A"), ("0.4", "14", None)]),
+        (2, [("0.1", "0.01", "EST"), ("0.2", "x", "OBS")], [("0.3", "12", "A"), ("0.4", "1.5", "G")]),
+        (3, [("NaN", "0.01", "EST"), (" 0.2", "0.02", "OBS")], [(None, "12", "A")]),
+        (4, None, []),
+    ]
+    df = spark.createDataFrame(rows, f"rec_ord int, Het {het}, Frequency {freq}")
+    got = {r.rec_ord: tuple(r)[1:] for r in with_frequency(with_heterozygosity(df)).select(
+        "rec_ord", "avg_hetro_score", "std_error", "het_type", "maf_frequency", "maf_sample_size",
+        "maf_allele").collect()}
+    assert got == {
+        1: (0.2, 0.02, "EST", 0.4, 14, "A"),
+        2: (0.2, 0.01, "EST", 0.4, 12, "A"),
+        3: (None, None, None, None, None, None),
+        4: (None, None, None, None, None, None),
+    }
+
+
 def test_diff_rounds_half_up_and_counts_null_as_zero(spark, sf_small):
     from varloom.sources.tables import VARIANT_SCHEMA
     base = {f.name: None for f in VARIANT_SCHEMA.fields}

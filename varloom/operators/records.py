@@ -68,26 +68,32 @@ def with_heterozygosity(records: DataFrame) -> DataFrame:
 
     Each Het element is read value, stdError, type and stops at the first
     value that is missing or is not a number; each field comes from the last
-    element that got that far.
+    element that got that far, so a Het with both numbers but no type leaves
+    the type of an earlier one in place.
     """
-    # Staged as a column first, so each filtered list is computed once.
+    # Staged as columns first, so each filtered list is computed once.
     out = records.withColumn("_het_value", F.filter(or_empty("Het"), lambda h: is_double(h["_value"])))
-    out = out.withColumn("_het_error", _last(F.filter("_het_value", lambda h: is_double(h["_stdError"]))))
+    out = out.withColumn("_het_error", F.filter("_het_value", lambda h: is_double(h["_stdError"])))
     return out.withColumns({
         "avg_hetro_score": double_or_null(_last(F.col("_het_value"))["_value"]),
-        "std_error": double_or_null(F.col("_het_error._stdError")),
-        "het_type": F.col("_het_error._type"),
+        "std_error": double_or_null(_last(F.col("_het_error"))["_stdError"]),
+        "het_type": _last(F.filter("_het_error", lambda h: h["_type"].isNotNull()))["_type"],
     }).drop("_het_value", "_het_error")
 
 
 def with_frequency(records: DataFrame) -> DataFrame:
-    """maf_frequency, maf_sample_size and the raw maf_allele, field by field."""
+    """maf_frequency, maf_sample_size and the raw maf_allele, field by field.
+
+    Read freq, sampleSize, allele, stopping at the first value that is
+    missing or does not parse; each field comes from the last element that
+    got that far.
+    """
     out = records.withColumn("_freq_value", F.filter(or_empty("Frequency"), lambda f: is_double(f["_freq"])))
-    out = out.withColumn("_freq_size", _last(F.filter("_freq_value", lambda f: is_int(f["_sampleSize"]))))
+    out = out.withColumn("_freq_size", F.filter("_freq_value", lambda f: is_int(f["_sampleSize"])))
     return out.withColumns({
         "maf_frequency": double_or_null(_last(F.col("_freq_value"))["_freq"]),
-        "maf_sample_size": int_or_null(F.col("_freq_size._sampleSize")),
-        "maf_allele": F.col("_freq_size._allele"),
+        "maf_sample_size": int_or_null(_last(F.col("_freq_size"))["_sampleSize"]),
+        "maf_allele": _last(F.filter("_freq_size", lambda f: f["_allele"].isNotNull()))["_allele"],
     }).drop("_freq_value", "_freq_size")
 
 
