@@ -20,8 +20,6 @@ from varloom.operators.numbering import number_rows
 DEFAULT_LABELS = ("Rnor_6.0",)
 # Order of the serial numbers of one assembly's track lines, across all files.
 FEATURE_ORDER = ["file_chr", "chromosome", "position", "rec_ord", "asm_ord", "type_ord"]
-# Population lists larger than this are joined instead of broadcast.
-BROADCAST_POPULATION_LIMIT = 1_000_000
 
 
 def validation_values(ss: Column) -> Column:
@@ -140,10 +138,22 @@ def feature_types(loci: DataFrame) -> DataFrame:
         "_type_pos")
 
 
-def population_maps(names: DataFrame) -> DataFrame:
-    """``(file_chr, names)``: one id-to-name map per genotype file."""
-    return names.groupBy("file_chr").agg(
-        F.map_from_entries(F.collect_list(F.struct("pop_id", "strain"))).alias("names"))
+def named_populations(variant_pops: DataFrame, names: DataFrame) -> DataFrame:
+    """``variant_pops`` with each id replaced by its population's name where one is known.
+
+    Each (variant, id) pair is joined to the names on (file_chr, pop_id);
+    Catalyst broadcasts the names when their size allows and otherwise
+    shuffles, with adaptive execution splitting an id that typed a large
+    share of the variants. The names are then gathered back per variant,
+    sorted and distinct; a group holds one variant's own list, so no group
+    grows with the data. A null id stays null and an empty list stays empty.
+    """
+    pairs = variant_pops.select("file_chr", "rs_id", F.posexplode_outer("pop_ids").alias("_pos", "pop_id"))
+    known = names.select("file_chr", "pop_id", F.col("strain").alias("_name"))
+    named = pairs.join(known, ["file_chr", "pop_id"], "left")
+    entries = F.collect_list(F.struct("_pos", F.coalesce("_name", "pop_id").alias("_value")))
+    return named.groupBy("file_chr", "rs_id").agg(F.array_sort(F.array_distinct(F.transform(
+        F.filter(entries, lambda e: e["_pos"].isNotNull()), lambda e: e["_value"]))).alias("pop_ids"))
 
 
 def with_strains(records: DataFrame, variant_pops: DataFrame, names: DataFrame | None = None) -> DataFrame:
@@ -152,20 +162,12 @@ def with_strains(records: DataFrame, variant_pops: DataFrame, names: DataFrame |
     With ``names``, each id is replaced by its population name where one is
     known, and the names are sorted and made distinct.
     """
-    pops = variant_pops.select(F.col("file_chr").alias("_p_file_chr"), F.col("rs_id").alias("_p_rs_id"),
-                               "pop_ids")
+    source = variant_pops if names is None else named_populations(variant_pops, names)
+    pops = source.select(F.col("file_chr").alias("_p_file_chr"), F.col("rs_id").alias("_p_rs_id"), "pop_ids")
     joined = records.join(
         pops, (records["file_chr"] == pops["_p_file_chr"]) & (records["_rsId"] == pops["_p_rs_id"]), "left")
-    ids = F.col("pop_ids")
-    if names is not None:
-        maps = population_maps(names).select(F.col("file_chr").alias("_n_file_chr"), "names")
-        bounded = names.count() <= BROADCAST_POPULATION_LIMIT
-        joined = joined.join(F.broadcast(maps) if bounded else maps,
-                             joined["file_chr"] == maps["_n_file_chr"], "left")
-        ids = F.array_sort(F.array_distinct(F.transform(
-            ids, lambda i: F.coalesce(F.try_element_at(F.col("names"), i), i))))
-    out = joined.withColumn("strain", strain_text(ids))
-    return out.drop("_p_file_chr", "_p_rs_id", "pop_ids", *(["_n_file_chr", "names"] if names is not None else []))
+    out = joined.withColumn("strain", strain_text(F.col("pop_ids")))
+    return out.drop("_p_file_chr", "_p_rs_id", "pop_ids")
 
 
 def number_features(features: DataFrame) -> DataFrame:

@@ -78,9 +78,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Nested record tables: every row carries heavy array work, so a scan that
+# yields few splits is spread over the cluster's cores (see ``spread``).
+RECORD_TABLES = {"rs_records", "genotype_records"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it yields fewer splits than that.
+
+    A Parquet file is split by row group, so a small table written as one
+    large row group reads as a single task. A table with enough splits,
+    which is every table at scale, is returned unchanged and nothing moves.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a table folder with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in RECORD_TABLES else df
 
 
 class TableFolder:

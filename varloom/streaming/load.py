@@ -22,7 +22,7 @@ from varloom.plans.load import DEFAULT_MAP_KEY, DEFAULT_SOURCE, genome_tiles, ru
 from varloom.session import new_work_dir
 from varloom.sources.files import select_load_records
 from varloom.sources.store import LoadTables
-from varloom.sources.tables import RS_RECORD_DDL, VARIANT_KEY, table_path
+from varloom.sources.tables import RS_RECORD_DDL, VARIANT_KEY, spread, table_path
 
 
 def record_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -49,7 +49,7 @@ def stream_load(records: DataFrame, tiles: DataFrame, tile_width: int, tables: L
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_limit is not None and done["batches"] >= batch_limit:
             raise _Interrupted(batch_id)
-        run_load(batch.sparkSession, batch, tiles, tile_width, tables, source, map_key, group_label)
+        run_load(batch.sparkSession, spread(batch), tiles, tile_width, tables, source, map_key, group_label)
         done["batches"] += 1
 
     writer = records.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_location)
