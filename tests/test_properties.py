@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from varloom.functions.alleles import complement, observed_alleles, to_plus_strand
 from varloom.functions.lists import truncate_list_text
 from varloom.operators.maintenance import diff_releases
+from varloom.operators.numbering import number_rows
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
@@ -178,6 +179,18 @@ def test_serials_are_dense_and_unique(spark, sf_small):
         assert serials == list(range(1, len(serials) + 1))
 
 
+def test_a_hot_key_is_numbered_densely_over_many_tasks(spark):
+    # A third of the rows share one key; ties must not all land in one range.
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    numbered = number_rows(rows, ["k"], partitions=6)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1000
+    got = numbered.collect()
+    assert sorted(r.row_no for r in got) == list(range(1, 3001))
+    by_number = sorted(got, key=lambda r: r.row_no)
+    assert [r.k for r in by_number] == sorted(r.k for r in got)
+
+
 def test_malformed_release_fails_loudly(spark, scratch):
     path = os.path.join(scratch, "ds_ch1.xml.gz")
     # Deliberately broken XML, made up for the test: the second record is never closed.

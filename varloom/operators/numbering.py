@@ -28,15 +28,17 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
     partitioner's sampling pass and the shuffle read the staged rows instead
     of computing them twice. Range partitioning and sorting a staged input on
     a total order is deterministic, so a recomputed task numbers its rows the
-    same way. Rows tied on the whole order should be identical; they are then
-    interchangeable.
+    same way. Rows tied on the whole order are told apart by their place in
+    the staged rows, which is fixed; so a key repeated very often is split
+    over several ranges instead of landing in one task, and tied rows get
+    numbers in a fixed but open order.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     within = list(within or [])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in within + order_by]
-    staged = rows.checkpoint(eager=True)
+    order = [F.col(c).asc_nulls_first() for c in within + order_by] + [F.col("_nr_tie")]
+    staged = rows.checkpoint(eager=True).withColumn("_nr_tie", F.monotonically_increasing_id())
     ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_nr_id", F.monotonically_increasing_id()).withColumn(
         "_nr_part", F.shiftright("_nr_id", _PARTITION_SHIFT))
@@ -50,7 +52,7 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
     joined = tagged.join(F.broadcast(offsets.drop("_nr_count")), groups, "inner")
     numbered = joined.withColumn(
         out, (start_col + F.col("_nr_offset") + F.col("_nr_id") - F.col("_nr_first")).cast("bigint"))
-    return numbered.drop("_nr_id", "_nr_part", "_nr_offset", "_nr_first")
+    return numbered.drop("_nr_id", "_nr_part", "_nr_offset", "_nr_first", "_nr_tie")
 
 
 def number_staged(staged: DataFrame, out: str = "row_no", start: int = 1) -> DataFrame:
