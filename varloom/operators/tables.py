@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.operators.numbering import number_rows
-from varloom.sources.tables import VARIANT_KEY, VARIANT_NAMES, VARIANT_PARTITIONS
+from varloom.sources.tables import VARIANT_KEY, VARIANT_NAMES
 
 # Load order of candidates: file chromosome as text, record, locus, allele.
 LOAD_ORDER = ["file_chr", "rec_ord", "locus_ord", "allele_ord"]
@@ -101,12 +101,3 @@ def new_pairs(pairs: DataFrame, stored: DataFrame, key: list[str], order_by: lis
         firsts = pairs.filter(~_any_null(key)).dropDuplicates(key)
     return absent_from(firsts, stored, key)
 
-
-def append_variants(rows: DataFrame, path: str) -> None:
-    """Append rows to a variant table partitioned by release, assembly and chromosome."""
-    rows.select(*VARIANT_NAMES).write.mode("append").partitionBy(*VARIANT_PARTITIONS).parquet(path)
-
-
-def append_rows(rows: DataFrame, path: str) -> None:
-    """Append rows to an unpartitioned table."""
-    rows.write.mode("append").parquet(path)

@@ -19,8 +19,8 @@ from varloom.session import new_work_dir
 from varloom.sources.positions import (good_positions, read_position_file, rejected_positions,
                                        write_position_file)
 from varloom.sources.store import StoredTable
-from varloom.sources.tables import (VARIANT_KEY, VARIANT_NAMES, VARIANT_PARTITIONS, VARIANT_SCHEMA, read_table,
-                                    table_path)
+from varloom.sources.tables import (VARIANT_KEY, VARIANT_NAMES, VARIANT_PARTITIONS, VARIANT_SCHEMA, VARIANT_SORT,
+                                    read_table, table_path)
 
 DEFAULT_SOURCE = "b149"
 FROM_MAP_KEY = 17
@@ -34,12 +34,17 @@ def variant_store(tables_dir: str, work_dir: str) -> StoredTable:
     """The variant table of a folder, with appends going to a work folder."""
     return StoredTable(schema=VARIANT_SCHEMA, write_path=table_path(work_dir, "variant_rows"),
                        read_paths=(table_path(tables_dir, "variant_rows"),),
-                       partition_by=tuple(VARIANT_PARTITIONS), columns=tuple(VARIANT_NAMES), sort_by=("position",))
+                       partition_by=tuple(VARIANT_PARTITIONS), columns=tuple(VARIANT_NAMES), sort_by=tuple(VARIANT_SORT))
 
 
 def write_table_version(table: DataFrame, path: str) -> None:
-    """Write a changed variant table to a new location, partitioned like the stored one."""
-    table.select(*VARIANT_NAMES).write.mode("errorifexists").partitionBy(*VARIANT_PARTITIONS).parquet(path)
+    """Write a changed variant table to a new location, partitioned like the stored one.
+
+    Rows are range-partitioned as appends are, so each task writes one
+    contiguous slice and a partition folder gets few files, not one per task.
+    """
+    out = table.select(*VARIANT_NAMES).repartitionByRange(*VARIANT_PARTITIONS, *VARIANT_SORT)
+    out.write.mode("errorifexists").partitionBy(*VARIANT_PARTITIONS).parquet(path)
 
 
 def read_table_version(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varloom.sources.tables import (HGVS_SCHEMA, MERGE_SCHEMA, VARIANT_NAMES, VARIANT_PARTITIONS, VARIANT_SCHEMA,
-                                    table_path)
+                                    VARIANT_SORT, table_path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -62,8 +62,9 @@ class StoredTable:
         if self.partition_by:
             # Range-partitioning on the partition columns and then the sort
             # columns gives each task a contiguous, sorted slice: few files per
-            # folder, a large chromosome spread over many tasks, and tight
-            # min/max statistics for position filters.
+            # folder, a large chromosome (or a position holding many rows,
+            # when the sort ends in a unique column) spread over many tasks,
+            # and tight min/max statistics for position filters.
             out = out.repartitionByRange(*self.partition_by, *self.sort_by)
             out.write.mode("append").partitionBy(*self.partition_by).parquet(self.write_path)
         else:
@@ -92,7 +93,7 @@ class LoadTables:
                                partition_by=tuple(partition_by), columns=tuple(columns), sort_by=tuple(sort_by))
 
         return LoadTables(
-            variants=make("variant_rows", VARIANT_SCHEMA, VARIANT_PARTITIONS, VARIANT_NAMES, ("position",)),
+            variants=make("variant_rows", VARIANT_SCHEMA, VARIANT_PARTITIONS, VARIANT_NAMES, VARIANT_SORT),
             hgvs=make("hgvs_names", HGVS_SCHEMA),
             merges=make("merge_history", MERGE_SCHEMA),
         )

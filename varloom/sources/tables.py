@@ -51,6 +51,8 @@ VARIANT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in VARIANT_COLUMNS])
 VARIANT_NAMES = [n for n, _ in VARIANT_COLUMNS]
 # Columns the variant table is partitioned by on disk.
 VARIANT_PARTITIONS = ["source", "map_key", "chromosome"]
+# Order of rows within a partition folder; it ends in the unique id, so it is total.
+VARIANT_SORT = ["position", "variant_id"]
 
 HGVS_SCHEMA = T.StructType([T.StructField("snp_name", T.StringType()),
                             T.StructField("hgvs_name", T.StringType())])
