@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from varloom.functions.alleles import complement, observed_alleles, to_plus_strand
 from varloom.functions.lists import truncate_list_text
-from varloom.operators.maintenance import diff_releases
+from varloom.operators.maintenance import apply_minor_allele_updates, carry_annotations, diff_releases
 from varloom.operators.numbering import number_rows
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
+from varloom.sources.tables import read_table
 from varloom.sources.xml import read_variant_xml
 
 
@@ -191,6 +192,25 @@ def test_a_hot_key_is_numbered_densely_over_many_tasks(spark):
     assert [r.k for r in by_number] == sorted(r.k for r in got)
 
 
+def test_table_changes_keep_rows_and_coordinates(spark, sf_small):
+    table = read_table(spark, sf_small, "variant_rows")
+    fixed = ["variant_id", "chromosome", "position", "snp_name", "source", "map_key", "ancestral_allele",
+             "clinical_significance", "ref_allele"]
+    before = sorted(tuple(r) for r in table.select(*fixed).collect())
+    carried = carry_annotations(table, "b149", 17, 13)
+    updates = read_table(spark, sf_small, "maf_updates")
+    updated = apply_minor_allele_updates(table, updates)
+    for changed in (carried, updated):
+        assert sorted(tuple(r) for r in changed.select(*fixed).collect()) == before
+    # Rows outside the target assembly are untouched by the carry-over.
+    untouched = table.filter(~((F.col("source") == "b149") & (F.col("map_key") == 13)))
+    kept = carried.filter(~((F.col("source") == "b149") & (F.col("map_key") == 13)))
+    assert kept.exceptAll(untouched).count() == 0 and untouched.exceptAll(kept).count() == 0
+    # The update changes no column but the minor allele.
+    rest = [c for c in table.columns if c != "maf_allele"]
+    assert updated.select(*rest).exceptAll(table.select(*rest)).count() == 0
+
+
 def test_malformed_release_fails_loudly(spark, scratch):
     path = os.path.join(scratch, "ds_ch1.xml.gz")
     # Deliberately broken XML, made up for the test: the second record is never closed.
