@@ -20,7 +20,7 @@ from varloom.operators.numbering import number_rows
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
-from varloom.sources.tables import read_table
+from varloom.sources.tables import read_table, spread
 from varloom.sources.xml import read_variant_xml
 
 
@@ -211,6 +211,22 @@ def test_table_changes_keep_rows_and_coordinates(spark, sf_small):
     assert updated.select(*rest).exceptAll(table.select(*rest)).count() == 0
 
 
+def test_spread_keeps_filters_and_pruning_at_the_scan(spark, sf_small, scratch):
+    path = os.path.join(scratch, "one_split")
+    read_table(spark, sf_small, "rs_records").coalesce(1).write.parquet(path)
+    narrow = spark.read.parquet(path)
+    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    spread_out = spread(narrow).filter(F.col("_snpClass") == "snp").select("rec_ord", "_rsId")
+    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        spread_out.explain("formatted")
+    plan = out.getvalue()
+    assert "EqualTo(_snpClass,snp)" in plan and "ReadSchema: struct<rec_ord:bigint,_rsId:string,_snpClass:string>" in plan
+    plain = narrow.filter(F.col("_snpClass") == "snp").select("rec_ord", "_rsId")
+    assert sorted(spread_out.collect()) == sorted(plain.collect())
+
+
 def test_malformed_release_fails_loudly(spark, scratch):
     path = os.path.join(scratch, "ds_ch1.xml.gz")
     # Deliberately broken XML, made up for the test: the second record is never closed.
