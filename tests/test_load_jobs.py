@@ -66,6 +66,7 @@ def test_written_tracks_start_with_the_header_and_hold_every_line(spark, sf_smal
     files = T.gff3_files(spark, sf_small)
     assert {r.file_name for r in written.select("file_name").distinct().collect()} == \
         {r.file_name for r in files.collect()}
+    assert {r.first_line for r in files.collect()} == {"##gff-version 3"}
     lines = T.format_gff3_lines(spark, sf_small)
     assert written.count() == lines.count() + files.count()
     for folder in os.listdir(path):
@@ -74,3 +75,14 @@ def test_written_tracks_start_with_the_header_and_hold_every_line(spark, sf_smal
         parts = sorted(p for p in os.listdir(os.path.join(path, folder)) if p.startswith("part-"))
         with open(os.path.join(path, folder, parts[0])) as handle:
             assert handle.readline() == "##gff-version 3\n"
+
+
+def test_first_line_follows_part_order_not_text(spark, scratch):
+    folder = os.path.join(scratch, "tracks", "file_name=t.gff3")
+    os.makedirs(folder)
+    # Made-up parts: the second part's lines sort before the first part's.
+    for name, body in [("part-00000-x.c000.txt", "zz first\nyy second\n"), ("part-00001-x.c000.txt", "aa third\n")]:
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.write(body)
+    got = T.first_lines(spark, os.path.join(scratch, "tracks")).collect()
+    assert [(r.file_name, r.first_line) for r in got] == [("t.gff3", "zz first")]

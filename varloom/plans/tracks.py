@@ -82,6 +82,21 @@ def read_tracks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("file_name", F.col("value").alias("line"))
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, first_line)``: the line each written track starts with.
+
+    A track's first line opens its lowest-named part file. Only the first
+    split of each part is read, and a split's lines keep their order in the
+    scan, so the smallest (part, scan order) per track is its first line.
+    """
+    text = spark.read.text(path).select(
+        "file_name", F.col("_metadata.file_name").alias("_part"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    return text.filter(F.col("_block") == 0).groupBy("file_name").agg(
+        F.min_by("line", F.struct("_part", "_row")).alias("first_line"))
+
+
 # Jobs over a table folder.
 
 def scan_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,9 +110,17 @@ def populations_per_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gff3_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every track file the build writes, each starting with the version header."""
-    records = select_track_records(read_table(spark, tables_dir, "rs_records"))
-    return track_files(records, DEFAULT_LABELS)
+    """Every track file a build writes, with the line it starts with as written.
+
+    The tracks are built into a fresh folder; each expected track is matched
+    with the first line read back from it, so a missing track or header
+    shows as a null ``first_line``.
+    """
+    path = f"{new_work_dir(spark, 'tracks')}/{TRACK_PREFIX.rstrip('_')}"
+    build_tracks(spark, tables_dir, path)
+    expected = track_files(select_track_records(read_table(spark, tables_dir, "rs_records")), DEFAULT_LABELS)
+    return expected.drop("first_line").join(first_lines(spark, path), "file_name", "left").select(
+        "label", "file_chr", "file_name", "first_line")
 
 
 def _feature_loci(spark: SparkSession, tables_dir: str, per_locus_types: bool = False) -> DataFrame:
