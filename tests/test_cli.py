@@ -11,10 +11,10 @@ from varloom.sources.tables import read_table
 
 def test_load_appends_into_another_folder_and_a_rerun_adds_nothing(spark, sf_small, scratch):
     into = os.path.join(scratch, "appends")
-    first = main(["load", "--tables", sf_small, "--into", into], spark)
+    first = main(["load", "--tables", sf_small, "--into", into, "--clinical-only"], spark)
     expected = {r.table_name: r.rows for r in load.load_run_counts(spark, sf_small).collect()}
     assert first == expected
-    again = main(["load", "--tables", sf_small, "--into", into], spark)
+    again = main(["load", "--tables", sf_small, "--into", into, "--clinical-only"], spark)
     assert again["hgvs_names"] == 0 and again["merge_history"] == 0
     assert again["variant_rows"] <= again["candidates"] and again["candidates"] == first["candidates"]
 
