@@ -77,9 +77,18 @@ def build_tracks(spark: SparkSession, tables_dir: str, path: str, labels=DEFAULT
                       path, populations, labels, per_locus_types)
 
 
+def _written_tracks(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of the track folders under ``path``; None when the build wrote no track."""
+    text = spark.read.text(path)
+    return text if "file_name" in text.columns else None
+
+
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` of written tracks."""
-    return spark.read.text(path).select("file_name", F.col("value").alias("line"))
+    text = _written_tracks(spark, path)
+    if text is None:
+        return spark.createDataFrame([], "file_name string, line string")
+    return text.select("file_name", F.col("value").alias("line"))
 
 
 def first_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +98,10 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     split of each part is read, and a split's lines keep their order in the
     scan, so the smallest (part, scan order) per track is its first line.
     """
-    text = spark.read.text(path).select(
+    written = _written_tracks(spark, path)
+    if written is None:
+        return spark.createDataFrame([], "file_name string, first_line string")
+    text = written.select(
         "file_name", F.col("_metadata.file_name").alias("_part"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))

@@ -14,6 +14,8 @@ stored again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,5 +84,6 @@ def stream_load_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = record_stream(spark, tables_dir, pattern=table_path("", "rs_records").lstrip("/"))
     query = stream_load(records, tiles, width, tables, f"{work}/_stream_checkpoint")
     run_stream_until_done(query)
-    appended = spark.read.schema(tables.variants.schema).parquet(tables.variants.write_path)
+    # Only the stream's own appends; a stream that stored nothing leaves no folder.
+    appended = replace(tables.variants, read_paths=()).read(spark)
     return appended.select(*VARIANT_KEY).withColumn("map_key", F.col("map_key").cast("int"))
