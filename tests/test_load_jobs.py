@@ -12,7 +12,8 @@ from varloom.plans import tracks as T
 from varloom.plans.records import clinical_significance_text
 from varloom.sources.files import select_load_records
 from varloom.sources.store import LoadTables
-from varloom.sources.tables import read_table
+from varloom.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from varloom.streaming.load import stream_load_variants
 
 
 def _tables_without_ids(spark, tables: LoadTables):
@@ -86,3 +87,13 @@ def test_first_line_follows_part_order_not_text(spark, scratch):
             handle.write(body)
     got = T.first_lines(spark, os.path.join(scratch, "tracks")).collect()
     assert [(r.file_name, r.first_line) for r in got] == [("t.gff3", "zz first")]
+
+
+def test_empty_inputs_give_empty_results(spark, sf_small, scratch):
+    empty = os.path.join(scratch, "empty")
+    for name in TABLE_SCHEMAS:
+        read_table(spark, sf_small, name).limit(0).write.parquet(table_path(empty, name))
+    assert T.build_gff3_tracks(spark, empty).collect() == []
+    assert T.gff3_files(spark, empty).collect() == []
+    assert stream_load_variants(spark, empty).collect() == []
+    assert L.load_variants(spark, empty).collect() == []
