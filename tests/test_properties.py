@@ -94,6 +94,26 @@ def test_truncation_matches_brute_force(spark, parts):
         assert len(r.c) <= 4000
 
 
+def brute_top(values):
+    """Most frequent non-empty text, the lowest on a tie, written out plainly."""
+    kept = [v for v in values if v]
+    if not kept:
+        return None
+    counts = {v: kept.count(v) for v in kept}
+    return min(counts, key=lambda v: (-counts[v], v))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "by-cluster", "", "B", "a b"]), max_size=12), min_size=1,
+                max_size=20))
+def test_top_validation_matches_brute_force(spark, lists):
+    df = spark.createDataFrame([(i, [{"_validated": v} for v in vs]) for i, vs in enumerate(lists)],
+                               "i int, ss array<struct<_validated:string>>")
+    rows = df.select("i", validation_values(F.col("ss")).alias("vals")).select(
+        "i", top_validation(F.col("vals")).alias("top")).collect()
+    assert {r.i: r.top for r in rows} == {i: brute_top(vs) for i, vs in enumerate(lists)}
+
+
 def test_list_attribute_edge_cases(spark):
     df = spark.createDataFrame([(1,)], "x int").select(
         own_types(F.array(F.struct(F.lit("reference").alias("_fxnClass")))).alias("only_ref"),

@@ -30,12 +30,20 @@ def validation_values(ss: Column) -> Column:
 def top_validation(values: Column) -> Column:
     """Most frequent text of a list; ties go to the lowest text.
 
-    ``values`` must be a column reference, as the lambda re-evaluates what it
-    captures once per element.
+    One pass over the sorted list counts each run of equal texts; a run
+    replaces the best only when strictly longer, so among equally frequent
+    texts the lowest, met first, stays. Sorting keeps this n log n in the
+    list's length.
     """
-    counted = F.transform(F.array_distinct(values), lambda v: F.struct(
-        (-F.size(F.filter(values, lambda w: w == v))).alias("neg_count"), v.alias("value")))
-    return F.try_element_at(F.array_sort(counted), F.lit(1))["value"]
+    start = F.struct(F.lit(None).cast("string").alias("best"), F.lit(0).alias("best_n"),
+                     F.lit(None).cast("string").alias("cur"), F.lit(0).alias("cur_n"))
+
+    def step(acc: Column, v: Column) -> Column:
+        run = F.when(acc["cur"] == v, acc["cur_n"] + 1).otherwise(F.lit(1))
+        return F.struct(F.when(run > acc["best_n"], v).otherwise(acc["best"]).alias("best"),
+                        F.greatest(acc["best_n"], run).alias("best_n"), v.alias("cur"), run.alias("cur_n"))
+
+    return F.aggregate(F.array_sort(values), start, step, lambda acc: acc["best"])
 
 
 def with_track_fields(records: DataFrame) -> DataFrame:
