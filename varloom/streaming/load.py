@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from varloom.operators.records import DEFAULT_GROUP_LABEL
 from varloom.plans.load import DEFAULT_MAP_KEY, DEFAULT_SOURCE, genome_tiles, run_load
-from varloom.session import new_work_dir
+from varloom.session import checkpoint_root, new_work_dir
 from varloom.sources.files import select_load_records
 from varloom.sources.store import LoadTables
 from varloom.sources.tables import RS_RECORD_DDL, VARIANT_KEY, spread, table_path
@@ -45,13 +45,18 @@ def stream_load(records: DataFrame, tiles: DataFrame, tile_width: int, tables: L
     With ``available_now`` the stream processes what has arrived and stops.
     ``batch_limit`` stops the stream after that many micro-batches in this
     run, as an interruption would; a later start resumes from the checkpoint.
+    The genome tiles are staged once here, so every micro-batch joins the
+    same deduplicated tiles instead of deriving them again.
     """
+    checkpoint_root(records.sparkSession)
+    staged_tiles = tiles.checkpoint(eager=True)
     done = {"batches": 0}
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_limit is not None and done["batches"] >= batch_limit:
             raise _Interrupted(batch_id)
-        run_load(batch.sparkSession, spread(batch), tiles, tile_width, tables, source, map_key, group_label)
+        run_load(batch.sparkSession, spread(batch), staged_tiles, tile_width, tables, source, map_key,
+                 group_label)
         done["batches"] += 1
 
     writer = records.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_location)
