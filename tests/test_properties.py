@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from varloom.functions.alleles import complement, observed_alleles, to_plus_strand
+from varloom.functions.gff3 import gff3_line
 from varloom.functions.lists import truncate_list_text
 from varloom.operators.maintenance import apply_minor_allele_updates, carry_annotations, diff_releases
 from varloom.operators.numbering import number_rows
@@ -150,6 +151,15 @@ def test_fields_come_from_the_last_element_that_read_them(spark):
     }
 
 
+def test_gff3_line_prints_only_attributes_with_text(spark):
+    # Made-up feature: an empty allele and strain text print nothing; a map weight of 'null' prints.
+    row = spark.createDataFrame([("1", 5, "7", 3)], "c string, p int, rs string, n int").select(gff3_line(
+        F.col("c"), F.lit("x_uniqueInContig"), F.col("p"), F.col("rs"), F.col("n"), F.lit(""), F.lit(""),
+        F.lit("null"), F.lit(""), F.lit(None).cast("string"), F.lit("by-cluster")).alias("line")).first()
+    assert row.line == ("Chr1\tx_uniqueInContig\tSNP\t5\t5\t.\t.\t.\t"
+                        "ID=rs7_3;Name=ratdbsnp3chr1;Alias=rs7;mapweight=null;validated=by-cluster")
+
+
 def test_diff_rounds_half_up_and_counts_null_as_zero(spark, sf_small):
     from varloom.sources.tables import VARIANT_SCHEMA
     base = {f.name: None for f in VARIANT_SCHEMA.fields}
