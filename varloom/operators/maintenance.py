@@ -12,9 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from varloom.sources.positions import good_positions
 from varloom.sources.tables import VARIANT_COLUMNS, VARIANT_NAMES
 
 # The annotation columns that up-conversion copies from donor to target rows.
@@ -58,11 +56,6 @@ def skeleton_rows(positions: DataFrame, source: str, map_key: int) -> DataFrame:
     ])
 
 
-def import_rows(lines: DataFrame, source: str, map_key: int) -> DataFrame:
-    """Skeleton rows of every good line of a position file."""
-    return skeleton_rows(good_positions(lines), source, map_key)
-
-
 def carry_annotations(table: DataFrame, source: str, from_key: int, to_key: int,
                       carried: list[str] = CARRIED_COLUMNS) -> DataFrame:
     """Copy annotations by variant name from one assembly's rows to another's.
@@ -156,7 +149,3 @@ def summary_scan(table: DataFrame) -> DataFrame:
             return F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c)
         return F.col(c)
     return table.select("variant_id", *[column(c) for c in sorted([*SUMMARY_TEXT, *SUMMARY_NUMBERS])])
-
-
-def empty_variant_table(spark) -> DataFrame:
-    return spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in VARIANT_COLUMNS]))

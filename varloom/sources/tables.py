@@ -103,16 +103,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a table folder with its fixed schema."""
     df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
     return spread(df) if name in RECORD_TABLES else df
-
-
-class TableFolder:
-    """The tables of one folder, read on first use."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
