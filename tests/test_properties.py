@@ -18,6 +18,7 @@ from varloom.functions.gff3 import gff3_line
 from varloom.functions.lists import truncate_list_text
 from varloom.operators.maintenance import apply_minor_allele_updates, carry_annotations, diff_releases
 from varloom.operators.numbering import number_rows
+from varloom.operators.tables import absent_from, first_per_key
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
@@ -210,6 +211,45 @@ def test_serials_are_dense_and_unique(spark, sf_small):
         assert serials == list(range(1, len(serials) + 1))
 
 
+def brute_first_per_key(rows, null_safe):
+    """First row per key in (o1, o2) order; rows with a null key part all pass unless null_safe."""
+    kept, loose = {}, []
+    for r in sorted(rows, key=lambda r: (r[2], r[3])):
+        key = (r[0], r[1])
+        if not null_safe and None in key:
+            loose.append(r)
+        elif key not in kept:
+            kept[key] = r
+    return sorted(list(kept.values()) + loose, key=repr)
+
+
+KEY_PART = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(KEY_PART, st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 50),
+                          st.integers(0, 1000)), max_size=40, unique_by=lambda r: (r[2], r[3])),
+       st.booleans())
+def test_first_per_key_matches_brute_force(spark, rows, null_safe):
+    df = spark.createDataFrame(rows, "k1 string, k2 int, o1 int, o2 int")
+    got = sorted((tuple(r) for r in first_per_key(df, ["k1", "k2"], ["o1", "o2"], null_safe).collect()), key=repr)
+    assert got == brute_first_per_key(rows, null_safe)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(KEY_PART, st.one_of(st.none(), st.integers(0, 2))), max_size=20),
+       st.lists(st.tuples(KEY_PART, st.one_of(st.none(), st.integers(0, 2))), max_size=20), st.booleans())
+def test_absent_from_matches_brute_force(spark, rows, stored, null_safe):
+    schema = "k1 string, k2 int"
+    got = absent_from(spark.createDataFrame(rows, schema), spark.createDataFrame(stored, schema), ["k1", "k2"],
+                      null_safe).collect()
+    if null_safe:
+        want = [r for r in rows if r not in stored]
+    else:
+        want = [r for r in rows if None in r or r not in [s for s in stored if None not in s]]
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)
+
+
 def test_a_hot_key_is_numbered_densely_over_many_tasks(spark):
     # A third of the rows share one key; ties must not all land in one range.
     rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
