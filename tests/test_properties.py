@@ -250,6 +250,18 @@ def test_absent_from_matches_brute_force(spark, rows, stored, null_safe):
     assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y"]), st.one_of(st.none(), st.integers(0, 5))), max_size=60))
+def test_numbering_per_group_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = number_rows(df, ["v"], within=["g"], partitions=4).collect()
+    for group in ("x", "y"):
+        numbered = sorted((r.row_no, r.v) for r in got if r.g == group)
+        values = sorted((r[1] for r in rows if r[0] == group), key=lambda v: (v is not None, v))
+        assert [n for n, _ in numbered] == list(range(1, len(values) + 1))
+        assert [v for _, v in numbered] == values
+
+
 def test_a_hot_key_is_numbered_densely_over_many_tasks(spark):
     # A third of the rows share one key; ties must not all land in one range.
     rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
