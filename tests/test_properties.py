@@ -17,6 +17,7 @@ from varloom.functions.alleles import complement, observed_alleles, to_plus_stra
 from varloom.functions.gff3 import gff3_line
 from varloom.functions.lists import truncate_list_text
 from varloom.operators.maintenance import apply_minor_allele_updates, carry_annotations, diff_releases
+from varloom.operators.lists import with_last_per_key
 from varloom.operators.numbering import number_rows
 from varloom.operators.tables import absent_from, first_per_key
 from varloom.operators.records import with_frequency, with_heterozygosity
@@ -262,6 +263,22 @@ def test_numbering_per_group_matches_brute_force(spark, rows):
         assert [v for _, v in numbered] == values
 
 
+def brute_last_per_key(items):
+    """Elements whose (c, p) key does not come again later, in list order."""
+    return [x for i, x in enumerate(items) if all((y[0], y[1]) != (x[0], x[1]) for y in items[i + 1:])]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["1", "2"])), st.integers(0, 3),
+                                   st.integers(0, 99)), max_size=15), min_size=1, max_size=10))
+def test_last_per_key_matches_brute_force(spark, lists):
+    df = spark.createDataFrame([(n, [{"c": c, "p": p, "v": v} for c, p, v in items]) for n, items in enumerate(lists)],
+                               "n int, items array<struct<c:string,p:int,v:int>>")
+    got = with_last_per_key(df, "items", lambda x: [x["c"], x["p"]], "kept").select("n", "kept").collect()
+    assert {r.n: [tuple(x) for x in r.kept] for r in got} == {n: brute_last_per_key(items)
+                                                               for n, items in enumerate(lists)}
+
+
 def test_a_hot_key_is_numbered_densely_over_many_tasks(spark):
     # A third of the rows share one key; ties must not all land in one range.
     rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.text import double_or_null, int_or_null, is_double, is_int, non_empty, or_empty
+from varloom.operators.lists import with_last_per_key
 
 DEFAULT_GROUP_LABEL = "Rnor_6.0"
 
@@ -135,18 +136,12 @@ def with_merge_history(records: DataFrame) -> DataFrame:
     """``merges``: (old_snp_name, build_id) pairs, the last parsable entry per old id."""
     staged = records.withColumn("_merge_entries", F.filter(
         or_empty("MergeHistory"), lambda m: m["_rsId"].isNotNull() & is_int(m["_buildId"])))
-    # A column reference, so the lambda does not recompute the list per element.
-    entries = F.col("_merge_entries")
-    last_per_id = F.filter(
-        entries,
-        lambda m, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
-                               lambda later: later["_rsId"] == m["_rsId"]),
-    )
+    staged = with_last_per_key(staged, "_merge_entries", lambda m: [m["_rsId"]], "_merge_last")
     return staged.withColumn("merges", F.transform(
-        last_per_id,
+        "_merge_last",
         lambda m: F.struct(F.concat(F.lit("rs"), m["_rsId"]).alias("old_snp_name"),
                            int_or_null(m["_buildId"]).alias("build_id")),
-    )).drop("_merge_entries")
+    )).drop("_merge_entries", "_merge_last")
 
 
 def with_loci(records: DataFrame, group_label: str = DEFAULT_GROUP_LABEL) -> DataFrame:

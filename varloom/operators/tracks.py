@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from varloom.functions.gff3 import (FEATURE_NAME_PREFIX, GFF3_HEADER, TRACK_PREFIX, gff3_line,
                                     hit_class, strain_text, track_file_name)
 from varloom.functions.text import int_or_null, is_int, non_empty, or_empty
+from varloom.operators.lists import with_last_per_key
 from varloom.operators.numbering import number_rows
 
 DEFAULT_LABELS = ("Rnor_6.0",)
@@ -84,17 +85,6 @@ def _element_loci(assembly: Column) -> Column:
     return F.filter(placed, lambda l: l["position"].isNotNull())
 
 
-def _keep_last_per_place(loci: Column) -> Column:
-    """Loci whose (chromosome, position) does not come again later in the list.
-
-    ``loci`` must be a column reference: a lambda re-evaluates any expression
-    it captures, once per element.
-    """
-    return F.filter(loci, lambda l, i: ~F.exists(
-        F.slice(loci, i + 2, F.size(loci)),
-        lambda later: later["chromosome"].eqNullSafe(l["chromosome"]) & (later["position"] == l["position"])))
-
-
 def feature_loci(records: DataFrame, labels=DEFAULT_LABELS, per_locus_types: bool = False,
                  prefix: str = TRACK_PREFIX, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per feature locus of each requested assembly element.
@@ -114,11 +104,13 @@ def feature_loci(records: DataFrame, labels=DEFAULT_LABELS, per_locus_types: boo
     stats = F.col("_asm.SnpStat")
     has_stats = F.coalesce(F.size(stats) > 0, F.lit(False))
     staged = asm.withColumn("_all_loci", _element_loci(F.col("_asm")))
+    # Loci at one (chromosome, position) collapse to the last of them.
+    staged = with_last_per_key(staged, "_all_loci", lambda l: [l["chromosome"], l["position"]], "_kept_loci")
     elements = staged.select(
         *kept,
         (F.col("_asm_pos") + 1).cast("int").alias("asm_ord"),
         F.col("_asm._groupLabel").alias("label"),
-        _keep_last_per_place(F.col("_all_loci")).alias("_loci"),
+        F.col("_kept_loci").alias("_loci"),
         F.when(has_stats, F.coalesce(F.try_element_at(stats, F.lit(-1))["_mapWeight"], F.lit("null")))
         .alias("map_weight"),
         (F.lit(False) if per_locus_types else (has_stats | F.col("validated").isNotNull())).alias("_shared"),
