@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from varloom.llm.bpe import decode_documents, encode_documents
 from varloom.llm.decontamination import find_benchmark_passages
+from varloom.llm.jaccard_join import similar_groups
 from varloom.llm.licenses import scan_licenses
+from varloom.llm.passages import shared_passages
 from varloom.llm.quality import score_quality, train_quality
 from varloom.llm.secret_scan import BASE_RULES, find_secrets
 from varloom.llm.text import table
@@ -132,3 +134,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th one, by largest inner product."""
     return nearest_neighbours(spark, table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_groups(table(spark, tables_dir, "documents"), words=4, num=85, den=100)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of at least 50 words that documents share, exactly or nearly."""
+    return shared_passages(table(spark, tables_dir, "documents"))
