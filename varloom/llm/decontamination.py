@@ -56,6 +56,8 @@ class Passages:
         self.codes = flat[order]
         self.item = np.concatenate([np.zeros(0, np.int64), *[np.full(len(c), k) for c, (k, _) in zip(codes, usable)]])[order]
         self.place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(c)) for c in codes]])[order]
+        size = np.array([min(len(t), WINDOW) for t in self.texts], np.int64)
+        self.least = size - GRAM + 1 - GRAM * (EDITS * size // WINDOW)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self._slot(self.codes)] = True
 
@@ -82,9 +84,19 @@ class Passages:
         item, place = self.item[entry], self.place[entry]
         band = (at - place) // EDITS
         # a true match keeps within EDITS diagonals, so within one of the bands (b, b + 1)
-        order = np.lexsort((at, band, item, row))
-        at, place, item, row, band = at[order], place[order], item[order], row[order], band[order]
-        group = np.flatnonzero(np.diff(item, prepend=-1).astype(bool) | np.diff(row, prepend=-1).astype(bool))
+        order = np.lexsort((band, item, row))
+        item, row, band = item[order], row[order], band[order]
+        run = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0) | (np.diff(band, prepend=1 << 60) != 0))
+        count = np.diff(run, append=len(order))
+        pair = (item[run][1:] == item[run][:-1]) & (row[run][1:] == row[run][:-1]) & (band[run][1:] == band[run][:-1] + 1)
+        both = count + np.append(np.where(pair, count[1:], 0), np.zeros(min(len(run), 1), int))
+        dense = np.zeros(len(order), bool)
+        enough = both >= self.least[item[run]]
+        enough[1:] |= enough[:-1] & pair
+        for a, n in zip(run[enough].tolist(), count[enough].tolist()):
+            dense[a:a + n] = True
+        at, place, item, row, band = at[order][dense], place[order][dense], item[dense], row[dense], band[dense]
+        group = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
         for a, b in zip(group.tolist(), [*group[1:].tolist(), len(at)]):
             if (found := self._verify(kept[firsts[row[a]]:firsts[row[a] + 1]], self.texts[item[a]], at[a:b], place[a:b],
                                       band[a:b])) is not None:
@@ -99,6 +111,7 @@ class Passages:
         size = min(WINDOW, len(item))
         budget = EDITS * size // WINDOW
         least = size - GRAM + 1 - GRAM * budget
+        letters = text.tobytes()
         for b in np.unique(np.concatenate([band - 1, band])).tolist():
             hits = np.flatnonzero((band == b) | (band == b + 1))
             if len(hits) < least:
@@ -114,37 +127,37 @@ class Passages:
                         continue
                     tried.add(start)
                     begin = start + b * EDITS
-                    if (found := align(item[start:start + size], text, begin, 2 * EDITS, budget)) is not None:
+                    if (found := align(item[start:start + size].tobytes(), letters, begin, 2 * EDITS, budget)) is not None:
                         return start, *found
         return None
 
 
-def align(window: np.ndarray, text: np.ndarray, begin: int, width: int, budget: int) -> tuple[int, int, int] | None:
+def align(window: bytes, text: bytes, begin: int, width: int, budget: int) -> tuple[int, int, int] | None:
     """The stretch of text nearest to the window, if within budget edits, as (start, end, edits).
 
     It may start and end anywhere on the diagonals from begin - budget to begin + width + budget.
     """
-    first = begin - budget
-    lanes = np.arange(width + 2 * budget + 1)
-    cost, origin = np.zeros(len(lanes), np.int64), first + lanes
-    far = len(window) + 1
-    cost[(origin < 0) | (origin > len(text))] = far
-    for k, c in enumerate(window.tolist()):
-        column = first + lanes + k  # the text place that each lane reads at this row
-        same = np.zeros(len(lanes), bool)
-        valid = (column >= 0) & (column < len(text))
-        same[valid] = text[column[valid]] == c
-        step = np.where(valid, cost + ~same, far)
-        skip = np.append(cost[1:] + 1, far)  # the window's character is missing in the text
-        better = skip < step
-        step, source = np.where(better, skip, step), np.where(better, np.append(origin[1:], 0), origin)
-        lead = np.minimum.accumulate(step - lanes)  # extra characters in the text
-        from_lane = np.maximum.accumulate(np.where(step - lanes == lead, lanes, 0))
-        cost, origin = lead + lanes, source[from_lane]
-    best = int(np.argmin(cost))
-    if cost[best] > budget:
-        return None
-    return int(origin[best]), min(first + best + len(window), len(text)), int(cost[best])
+    first, lanes, far = begin - budget, width + 2 * budget + 1, len(window) + 1
+    # each lane is a diagonal; after k characters of the window it has read the text up to first + lane + k
+    cells = [(0 if 0 <= first + lane <= len(text) else far, first + lane) for lane in range(lanes)]
+    for k, letter in enumerate(window):
+        before = (far, 0)
+        row = []
+        for lane in range(lanes):
+            at = first + lane + k
+            cost, start = cells[lane]
+            best = (cost + (text[at] != letter), start) if 0 <= at < len(text) else (far, 0)
+            if lane + 1 < lanes and cells[lane + 1][0] + 1 < best[0]:
+                best = (cells[lane + 1][0] + 1, cells[lane + 1][1])  # the letter is missing in the text
+            if before[0] + 1 < best[0]:
+                best = (before[0] + 1, before[1])  # the text has a letter more
+            row.append(best)
+            before = best
+        cells = row
+        if min(cells)[0] > budget:
+            return None
+    edits, lane, start = min((cost, lane, start) for lane, (cost, start) in enumerate(cells))
+    return start, min(first + lane + len(window), len(text)), edits
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
