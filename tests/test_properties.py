@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from varloom.functions.alleles import complement, observed_alleles, to_plus_strand
 from varloom.functions.gff3 import gff3_line
 from varloom.functions.lists import truncate_list_text
-from varloom.operators.maintenance import apply_minor_allele_updates, carry_annotations, diff_releases
+from varloom.functions.text import is_double, is_int
+from varloom.operators.maintenance import _rounded, apply_minor_allele_updates, carry_annotations, diff_releases
 from varloom.operators.lists import with_last_per_key
 from varloom.operators.numbering import number_rows
 from varloom.operators.tables import absent_from, first_per_key
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
-from varloom.sources.tables import read_table, spread
+from varloom.sources.positions import read_position_file, write_position_file
+from varloom.sources.tables import VARIANT_KEY, read_table, table_path
 from varloom.sources.xml import read_variant_xml
+from varloom.streaming.load import stream_load_variants
 
 
 def brute_split(text):
@@ -310,20 +313,38 @@ def test_table_changes_keep_rows_and_coordinates(spark, sf_small):
     assert updated.select(*rest).exceptAll(table.select(*rest)).count() == 0
 
 
-def test_spread_keeps_filters_and_pruning_at_the_scan(spark, sf_small, scratch):
-    path = os.path.join(scratch, "one_split")
-    read_table(spark, sf_small, "rs_records").coalesce(1).write.parquet(path)
-    narrow = spark.read.parquet(path)
-    assert narrow.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    spread_out = spread(narrow).filter(F.col("_snpClass") == "snp").select("rec_ord", "_rsId")
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        spread_out.explain("formatted")
-    plan = out.getvalue()
-    assert "EqualTo(_snpClass,snp)" in plan and "ReadSchema: struct<rec_ord:bigint,_rsId:string,_snpClass:string>" in plan
-    plain = narrow.filter(F.col("_snpClass") == "snp").select("rec_ord", "_rsId")
-    assert sorted(spread_out.collect()) == sorted(plain.collect())
+def test_numbers_are_dense_and_unique_with_other_columns(spark):
+    rows = spark.range(120_000, numPartitions=9).select(
+        (F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    got = number_rows(rows, ["k"], within=["g"], partitions=7)
+    bounds = got.groupBy("g").agg(F.count("*").alias("n"), F.countDistinct("row_no").alias("d"), F.min("row_no").alias("low"),
+                                  F.max("row_no").alias("high"), F.countDistinct("other").alias("o")).collect()
+    assert [(r["d"], r["low"], r["high"], r["o"]) for r in bounds] == [(40_000, 1, 40_000, 40_000)] * 3
+
+
+def test_numbers_with_a_line_end_do_not_parse(spark):
+    row = spark.sql(r"SELECT '5\n' AS a, '5' AS b").select(is_int("a"), is_double("a"), is_int("b")).first()
+    assert tuple(row) == (False, False, True)
+
+
+def test_exact_halves_round_to_even(spark):
+    got = spark.createDataFrame([(0.285,), (0.125,), (0.135,), (0.375,), (None,), (-0.125,)], "x double").select(_rounded(F.col("x"), 2))
+    assert [r[0] for r in got.collect()] == [28, 12, 14, 38, 0, -12]
+
+
+def test_positions_keep_their_spaces(spark, scratch):
+    rows = spark.createDataFrame([("1 ", 5, " rs1")], "chromosome string, position int, snp_name string")
+    write_position_file(rows, os.path.join(scratch, "positions"))
+    assert tuple(read_position_file(spark, os.path.join(scratch, "positions")).first()) == ("1 ", 5, " rs1")
+
+
+def test_streamed_load_of_many_part_files_equals_the_batch_load(spark, sf_small, scratch):
+    for name in ("genome_lines", "variant_rows", "hgvs_names", "merge_history"):
+        read_table(spark, sf_small, name).write.parquet(table_path(scratch, name))
+    read_table(spark, sf_small, "rs_records").repartition(5).write.parquet(table_path(scratch, "rs_records"))
+    got = sorted(tuple(r) for r in stream_load_variants(spark, scratch).collect())
+    want = sorted(tuple(r) for r in load.append_variants(spark, sf_small).select(*VARIANT_KEY).collect())
+    assert got == want and got
 
 
 def test_malformed_release_fails_loudly(spark, scratch):

@@ -99,8 +99,21 @@ def apply_minor_allele_updates(table: DataFrame, updates: DataFrame) -> DataFram
         *table.columns)
 
 
-def _round_or_zero(c: Column, digits: int) -> Column:
-    return F.round(F.coalesce(c, F.lit(0.0)), digits)
+def _rounded(c: Column, digits: int) -> Column:
+    """The double times 10^digits as a whole number, null as 0; an exact half goes to the even one.
+
+    The product's rounding error is found by splitting the double into two
+    halves, so that a value stored slightly below a half is not rounded up.
+    """
+    x, scale = F.coalesce(c, F.lit(0.0)), F.lit(10.0 ** digits)
+    split = x * F.lit(134217729.0)
+    high = split - (split - x)
+    product = x * scale
+    error = (high * scale - product) + (x - high) * scale
+    whole = F.floor(product)
+    part = product - whole
+    up = (part > 0.5) | ((part == 0.5) & ((error > 0) | ((error == 0) & (F.pmod(whole, F.lit(2)) == 1))))
+    return whole + up.cast("long")
 
 
 def diff_releases(left: DataFrame, right: DataFrame, key: list[str] = DIFF_KEY) -> DataFrame:
@@ -108,7 +121,7 @@ def diff_releases(left: DataFrame, right: DataFrame, key: list[str] = DIFF_KEY)
 
     A key repeated within a side is represented by its row with the highest
     ``variant_id``. Key parts compare null-safely. Doubles in
-    ``DIFF_PRECISION`` compare after rounding half-up, null as 0; other
+    ``DIFF_PRECISION`` compare after rounding half-even, null as 0; other
     columns compare exactly, two nulls being equal.
     """
     compared = [c for c in VARIANT_NAMES if c not in key + ["variant_id", "source"]]
@@ -130,7 +143,7 @@ def diff_releases(left: DataFrame, right: DataFrame, key: list[str] = DIFF_KEY)
     def equal(c: str) -> Column:
         lc, rc = F.col(f"_l.{c}"), F.col(f"_r.{c}")
         if c in DIFF_PRECISION:
-            return _round_or_zero(lc, DIFF_PRECISION[c]) == _round_or_zero(rc, DIFF_PRECISION[c])
+            return _rounded(lc, DIFF_PRECISION[c]) == _rounded(rc, DIFF_PRECISION[c])
         return lc.eqNullSafe(rc)
 
     all_equal = reduce(lambda a, b: a & b, [equal(c) for c in compared])

@@ -1,7 +1,7 @@
 """Dense, ordered numbering of rows without a single-partition window.
 
 A global ``row_number()`` moves every row into one task. Here the rows are
-staged, range-partitioned on the order and sorted within partitions, which
+range-partitioned on the order, sorted within partitions and staged, which
 fixes each row's partition and place. Spark's
 ``monotonically_increasing_id`` then equals (partition << 33) + place, so a
 small table of per-partition counts, prefix-summed and broadcast, turns it
@@ -24,11 +24,11 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
                 partitions: int | None = None) -> DataFrame:
     """Add ``out``: start, start+1, ... in ``order_by`` order, restarting per ``within`` group.
 
-    The rows are staged once (a reliable checkpoint), so the range
-    partitioner's sampling pass and the shuffle read the staged rows instead
-    of computing them twice. Range partitioning and sorting a staged input on
-    a total order is deterministic, so a recomputed task numbers its rows the
-    same way. Rows tied on the whole order are told apart by their place in
+    The rows are staged (a reliable checkpoint) before they are dealt into
+    ranges, so the range partitioner's sampling pass and a recomputed task see
+    the same rows, and again once they are sorted: the counts per partition
+    and the places within it are taken from one and the same copy. Two plans
+    over the ranges would each draw their own range bounds. Rows tied on the whole order are told apart by their place in
     the staged rows, which is fixed; so a key repeated very often is split
     over several ranges instead of landing in one task, and tied rows get
     numbers in a fixed but open order.
@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in within + order_by] + [F.col("_nr_tie")]
     staged = rows.checkpoint(eager=True).withColumn("_nr_tie", F.monotonically_increasing_id())
-    ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_nr_id", F.monotonically_increasing_id()).withColumn(
         "_nr_part", F.shiftright("_nr_id", _PARTITION_SHIFT))
     groups = ["_nr_part"] + within

@@ -148,8 +148,8 @@ def with_loci(records: DataFrame, group_label: str = DEFAULT_GROUP_LABEL) -> Dat
     """``loci``: usable placements on the chosen assembly, in document order.
 
     Each MapLoc of a placed component is a locus at ``start + asnFrom + 1``.
-    A locus whose start or asnFrom is not an integer, or whose orient is
-    missing, is left out and not counted. ``map_loc_count`` counts the rest.
+    A locus whose start or asnFrom is not an integer, whose position is beyond
+    int range or whose orient is missing is left out and not counted. ``map_loc_count`` counts the rest.
     """
     raw = F.flatten(F.transform(
         placed_components(group_label),
@@ -172,4 +172,5 @@ def with_loci(records: DataFrame, group_label: str = DEFAULT_GROUP_LABEL) -> Dat
         l["orient"].alias("orient"),
         l["fxn_sets"].alias("fxn_sets"),
     ))
+    loci = F.filter(loci, lambda l: l["position"].isNotNull())
     return records.withColumn("loci", loci).withColumn("map_loc_count", F.size("loci"))

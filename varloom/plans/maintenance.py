@@ -38,13 +38,16 @@ def variant_store(tables_dir: str, work_dir: str) -> StoredTable:
 
 
 def write_table_version(table: DataFrame, path: str) -> None:
-    """Write a changed variant table to a new location, partitioned like the stored one.
+    """Write a changed variant table to a new location, partitioned by release and assembly.
+
+    The chromosome stays a plain column, because an empty text as a partition
+    comes back as null.
 
     Rows are range-partitioned as appends are, so each task writes one
     contiguous slice and a partition folder gets few files, not one per task.
     """
     out = table.select(*VARIANT_NAMES).repartitionByRange(*VARIANT_PARTITIONS, *VARIANT_SORT)
-    out.write.mode("errorifexists").partitionBy(*VARIANT_PARTITIONS).parquet(path)
+    out.write.mode("errorifexists").partitionBy("source", "map_key").parquet(path)
 
 
 def read_table_version(spark: SparkSession, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ comps AS (
   SELECT rec_ord, flatten(list_transform(list_filter(coalesce(Assembly, []), lambda a: a._groupLabel = 'Rnor_6.0'),
                                          lambda a: coalesce(a.Component, []))) AS cs
   FROM selected),
-comp AS (SELECT rec_ord, unnest(cs) AS c FROM comps),
+comp AS (SELECT rec_ord, c FROM (SELECT rec_ord, unnest(cs) AS c FROM comps) WHERE c._start <> ''),
 maploc AS (SELECT rec_ord, c, unnest(c.MapLoc) AS m FROM comp),
 reasons AS (
   SELECT rec_ord, 'reverse_contig' AS reason FROM comp WHERE c._orientation <> 'fwd'
@@ -37,10 +37,11 @@ reasons AS (
         WHERE {_INT.format(x='m._asnFrom')} AND {_INT.format(x='m._asnTo')}
           AND TRY_CAST(m._asnFrom AS INTEGER) > TRY_CAST(m._asnTo AS INTEGER)
   UNION SELECT rec_ord, 'bad_coordinate' FROM comp
-        WHERE c._start IS NOT NULL AND c._start <> '' AND NOT {_INT.format(x='c._start')}
+        WHERE NOT {_INT.format(x='c._start')}
   UNION SELECT rec_ord, 'bad_coordinate' FROM maploc
-        WHERE c._start IS NOT NULL AND c._start <> ''
-          AND (NOT coalesce({_INT.format(x='m._asnFrom')}, false) OR m._orient IS NULL)
+        WHERE (m._asnFrom <> '' AND NOT {_INT.format(x='m._asnFrom')}) OR m._orient IS NULL
+           OR ({_INT.format(x='c._start')} AND {_INT.format(x='m._asnFrom')}
+               AND TRY_CAST(c._start AS BIGINT) + TRY_CAST(m._asnFrom AS BIGINT) + 1 NOT BETWEEN -2147483648 AND 2147483647)
   UNION SELECT rec_ord, 'chromosome_mismatch' FROM checked WHERE chromosome IS DISTINCT FROM file_chr
   UNION SELECT rec_ord, 'bad_number' FROM (SELECT rec_ord, unnest(Het) AS h FROM selected)
         WHERE (h._value IS NOT NULL AND NOT {_NUM.format(x='h._value')})

@@ -40,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         root = tempfile.mkdtemp(prefix="varloom-checkpoints-")
         sc.setCheckpointDir(root)
         return root

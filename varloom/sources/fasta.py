@@ -31,7 +31,7 @@ def read_fasta(spark: SparkSession, paths, map_key: int) -> DataFrame:
     checkpoint_root(spark)
     # Staged so the ordinals taken at the scan stay fixed for every later step.
     lines = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"), F.regexp_replace("value", "\r$", "").alias("_line"),
     ).checkpoint(eager=True)
     is_header = F.col("_line").startswith(">")

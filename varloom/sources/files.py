@@ -23,9 +23,8 @@ def _base_name(path: Column) -> Column:
 
 def load_file_chromosome(file_name: Column) -> Column:
     """Chromosome of a variant file as the load reads it, null if not selected."""
-    name = _base_name(file_name)
-    rest = F.substring(name, len(VARIANT_PREFIX) + 1, 1 << 20)
-    c = F.substring_index(rest, ".", 1)
+    name = file_name
+    c = F.substring_index(F.substr(name, F.lit(len(VARIANT_PREFIX) + 1)), ".", 1)
     selected = (
         name.startswith(VARIANT_PREFIX)
         & name.endswith(RELEASE_SUFFIX)
@@ -37,7 +36,7 @@ def load_file_chromosome(file_name: Column) -> Column:
 
 def track_file_chromosome(file_name: Column) -> Column:
     """Chromosome of a variant file as the track build reads it, null if not selected."""
-    name = _base_name(file_name)
+    name = file_name
     inner = F.length(name) - len(VARIANT_PREFIX) - len(RELEASE_SUFFIX)
     c = F.substring(name, len(VARIANT_PREFIX) + 1, F.greatest(inner, F.lit(0)))
     selected = (
@@ -51,7 +50,7 @@ def track_file_chromosome(file_name: Column) -> Column:
 
 def genotype_file_chromosome(file_name: Column) -> Column:
     """Chromosome named by a genotype file ``gt_chr<c>.xml.gz``, null otherwise."""
-    name = _base_name(file_name)
+    name = file_name
     pattern = r"^" + GENOTYPE_PREFIX + r"(.*)\.xml\.gz$"
     return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1))
 

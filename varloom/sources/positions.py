@@ -69,7 +69,7 @@ def write_position_file(rows: DataFrame, path: str) -> None:
     (rows.select("chromosome", "position", "snp_name")
      .write.mode("errorifexists").option("sep", "\t").option("header", "false")
      .option("nullValue", "").option("emptyValue", "").option("quote", "\u0000")
-     .csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_position_file(spark: SparkSession, path: str) -> DataFrame:

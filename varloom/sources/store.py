@@ -18,6 +18,13 @@ from varloom.sources.tables import (HGVS_SCHEMA, MERGE_SCHEMA, VARIANT_NAMES, VA
                                     VARIANT_SORT, table_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, asked of the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the file system that holds it."""
     jvm = spark.sparkContext._jvm
@@ -65,7 +72,8 @@ class StoredTable:
             # folder, a large chromosome (or a position holding many rows,
             # when the sort ends in a unique column) spread over many tasks,
             # and tight min/max statistics for position filters.
-            out = out.repartitionByRange(*self.partition_by, *self.sort_by)
+            order = [*self.partition_by, *self.sort_by]
+            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
             out.write.mode("append").partitionBy(*self.partition_by).parquet(self.write_path)
         else:
             out.write.mode("append").parquet(self.write_path)

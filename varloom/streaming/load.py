@@ -23,8 +23,8 @@ from varloom.operators.records import DEFAULT_GROUP_LABEL
 from varloom.plans.load import DEFAULT_MAP_KEY, DEFAULT_SOURCE, genome_tiles, run_load
 from varloom.session import checkpoint_root, new_work_dir
 from varloom.sources.files import select_load_records
-from varloom.sources.store import LoadTables
-from varloom.sources.tables import RS_RECORD_DDL, VARIANT_KEY, spread, table_path
+from varloom.sources.store import LoadTables, is_folder
+from varloom.sources.tables import RS_RECORD_DDL, VARIANT_KEY, table_path
 
 
 def record_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -55,7 +55,7 @@ def stream_load(records: DataFrame, tiles: DataFrame, tile_width: int, tables: L
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_limit is not None and done["batches"] >= batch_limit:
             raise _Interrupted(batch_id)
-        run_load(batch.sparkSession, spread(batch), staged_tiles, tile_width, tables, source, map_key,
+        run_load(batch.sparkSession, batch, staged_tiles, tile_width, tables, source, map_key,
                  group_label)
         done["batches"] += 1
 
@@ -86,7 +86,11 @@ def stream_load_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream")
     tables = LoadTables.over([tables_dir], work)
     tiles, width = genome_tiles(spark, tables_dir, DEFAULT_MAP_KEY)
-    records = record_stream(spark, tables_dir, pattern=table_path("", "rs_records").lstrip("/"))
+    path = table_path(tables_dir, "rs_records")
+    if is_folder(spark, path):
+        records = record_stream(spark, path, pattern="*")
+    else:  # a stream reads folders; the pattern picks the table's only file
+        records = record_stream(spark, tables_dir, pattern=table_path("", "rs_records").lstrip("/"))
     query = stream_load(records, tiles, width, tables, f"{work}/_stream_checkpoint")
     run_stream_until_done(query)
     # Only the stream's own appends; a stream that stored nothing leaves no folder.
