@@ -121,8 +121,8 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
     of fewer words than a shingle has its whole sequence as its only one; one
     without words, or null, has none and is linked with nothing. Returns, one
     row per input row, id_column (a long, not null), n_shingles long and
-    component_id long: the smallest id reachable by links. Rows that repeat an
-    id count as texts of one document. Other columns are ignored.
+    component_id long: the smallest id reachable by links. Ids don't repeat.
+    Other columns are ignored.
     """
     documents = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     prefixes = staged(_prefixes(documents, words, num, den), "prefixes")
@@ -133,11 +133,11 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
         return F.ceil(size * num / F.lit(den))
 
     postings = (filled.join(same, [filled["key"] == same["key"], filled["doc"] == same["first"]], "left_semi")
-                .select("doc", "size", "matches", F.posexplode("prefix").alias("place", "shingle"))
-                .withColumn("extra", F.col("place") - (F.col("size") - needed(F.col("size")))))
+                .select("doc", "size", F.posexplode("prefix").alias("place", "shingle"))
+                .select("doc", "shingle", F.greatest(F.lit(0), F.col("place") - F.col("size") + needed(F.col("size"))).cast("byte").alias("extra")))
     often = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    postings = staged(postings.join(often, "shingle"), "postings")
-    sets = staged(_sets(documents.join(postings.select("doc").distinct(), "doc", "left_semi"), words).dropDuplicates(["doc"]), "sets")
+    postings = staged(postings.join(often, "shingle").join(filled.select("doc", "size", "matches"), "doc"), "postings")
+    sets = staged(_sets(documents.join(postings.select("doc").distinct(), "doc", "left_semi"), words), "sets")
 
     links, groups, open_postings = None, None, postings.withColumn("group", F.col("doc"))
     for turn in range(HUB_ROUNDS):

@@ -6,6 +6,7 @@ Arrow's own buffers, so that numpy works on all texts of a batch at once.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,10 +37,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written to the shared folder and read back, so that later steps don't depend on how they were made."""
-    path = new_work_dir(df.sparkSession, name)
+    """The same rows, written to the shared folder and read back, so that later steps don't depend on how they were made.
+
+    Spark deletes shuffle files once the driver's garbage collector finds their
+    owners gone. A driver with memory to spare collects rarely, so it is asked
+    to before each step: otherwise the files of all earlier ones would stay.
+    """
+    spark = df.sparkSession
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
