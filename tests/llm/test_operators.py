@@ -223,3 +223,9 @@ def test_neighbours_recall_against_all_products(spark):
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("a.json", "/some/folder") == os.path.join("/some/folder", "a.json")
+
+
+def test_models_without_training_texts_score_the_prior():
+    texts = pa.array(["a fine day", "", None])
+    assert np.allclose(train_quality([], [], 0.8).score(texts), 0.8)
+    assert np.allclose(train_toxicity([], [], 0.2).score(texts), 0.2)

@@ -41,7 +41,7 @@ def text_features(column: pa.Array) -> np.ndarray:
     size = np.diff(offsets)
     row = np.repeat(np.arange(len(size)), size)
     shares = np.bincount(row * (len(KINDS) + 2) + KIND[data], minlength=len(size) * (len(KINDS) + 2))
-    shares = shares.reshape(len(size), -1) / np.maximum(size, 1)[:, None]
+    shares = shares.reshape(len(size), len(KINDS) + 2) / np.maximum(size, 1)[:, None]
     starts, firsts = word_starts(data, offsets)
     words = word_hashes(data, starts, VALUES)
     n = np.diff(firsts)
