@@ -105,8 +105,11 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc", "text").mapInArrow(run, "doc long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, documents: DataFrame, words: int, num: int, den: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; sets are built only for the documents in them."""
+    pairs = staged(pairs, "pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    sets = staged(_sets(documents.join(compared, "doc", "left_semi"), words), "sets")
     left = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
     both = left.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y")).cast("long")
@@ -137,7 +140,6 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
                 .select("doc", "shingle", F.greatest(F.lit(0), F.col("place") - F.col("size") + needed(F.col("size"))).cast("byte").alias("extra")))
     often = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     postings = staged(postings.join(often, "shingle").join(filled.select("doc", "size", "matches"), "doc"), "postings")
-    sets = staged(_sets(documents.join(postings.select("doc").distinct(), "doc", "left_semi"), words), "sets")
 
     links, groups, open_postings = None, None, postings.withColumn("group", F.col("doc"))
     for turn in range(HUB_ROUNDS):
@@ -146,7 +148,7 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
         pairs = (open_postings.where("extra <= 0").join(hubs, "shingle").where("group != hub.group")
                  .where((needed(F.col("size")) <= F.col("hub.size")) & (needed(F.col("hub.size")) <= F.col("size")))
                  .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b")).distinct())
-        found = staged(_verified(pairs, sets, num, den), "links")
+        found = staged(_verified(pairs, documents, words, num, den), "links")
         links = found if links is None else links.unionByName(found)
         groups = staged(connected_components(links), "groups")
         open_postings = _between_groups(postings, groups)
@@ -159,7 +161,7 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
                     & (F.col("r.extra") < F.col("r.matches")) & (F.col("s.extra") < F.col("r.matches")))
              .groupBy(F.col("r.doc").alias("a"), F.col("s.doc").alias("b")).agg(F.count("*").alias("n"), F.first("r.matches").alias("least"))
              .where("n >= least").select("a", "b"))
-    groups = connected_components(links.unionByName(_verified(pairs, sets, num, den)))
+    groups = connected_components(links.unionByName(_verified(pairs, documents, words, num, den)))
     members = prefixes.select("doc", "size", "key").join(same, "key", "left")
     return (members.join(groups, members["first"] == groups["node"], "left")
             .select(F.col("doc").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
