@@ -10,6 +10,7 @@ from oracle import diff_report, duck_rows, normalized
 from varloom.plans import genome as G
 from varloom.plans import maintenance as M
 from varloom.plans import quality as Q
+from varloom.plans import releases as V
 from varloom.plans import tracks as T
 
 CASES = {
@@ -36,6 +37,11 @@ CASES = {
     "map_weight": (T.map_weight, T.MAP_WEIGHT_SQL),
     "reading_frame": (T.reading_frame, T.READING_FRAME_SQL),
     "feature_types": (T.feature_types, T.FEATURE_TYPES_SQL),
+    "trace_retired_variants": (V.trace_retired_variants, V.TRACE_RETIRED_VARIANTS_SQL),
+    "audit_remapped_positions": (V.audit_remapped_positions, V.AUDIT_REMAPPED_POSITIONS_SQL),
+    "summarize_releases": (V.summarize_releases, V.SUMMARIZE_RELEASES_SQL),
+    "strain_overlap": (V.strain_overlap, V.STRAIN_OVERLAP_SQL),
+    "export_vcf": (V.export_vcf, V.EXPORT_VCF_SQL),
     "feature_types_per_locus": (T.feature_types_per_locus, T.FEATURE_TYPES_PER_LOCUS_SQL),
 }
 

@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.functions.gff3 import TRACK_PREFIX
+from varloom.functions.gff3 import TRACK_PREFIX, track_file_name
 from varloom.operators.genotypes import population_names, populations_per_variant as variant_populations
 from varloom.operators.tracks import (DEFAULT_LABELS, feature_loci as collapse_loci, feature_types as type_rows,
                                       number_features as serials, render_lines, track_files, with_strains,
                                       with_track_fields, write_tracks)
-from varloom.session import new_work_dir
+from varloom.session import checkpoint_root, new_work_dir
 from varloom.sources.files import select_track_records
 from varloom.sources.tables import read_table
 
@@ -210,6 +210,21 @@ def build_gff3_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tracks(spark, path)
 
 
+def build_tracks_any_assembly(spark: SparkSession, tables_dir: str,
+                              labels: tuple[str, ...] = ("Rnor_6.0", "Rn_Celera", "RGSC_v3.4")) -> DataFrame:
+    """Track build for any assemblies of the release: the numbered features whose lines were written."""
+    checkpoint_root(spark)
+    rows = features(spark, tables_dir, labels)
+    for name in ("type", "observed_track", "map_weight", "strain", "reading_frame", "validated"):
+        rows = rows.withColumn(name, F.when(F.length(name) > 0, F.col(name)))
+    numbered = serials(rows).checkpoint()
+    files = track_files(select_track_records(read_table(spark, tables_dir, "rs_records")), labels)
+    write_tracks(render_lines(numbered), files, f"{new_work_dir(spark, 'tracks')}/{TRACK_PREFIX.rstrip('_')}")
+    return numbered.select("label", track_file_name(F.col("label"), F.col("file_chr")).alias("file_name"), *FEATURE_KEY,
+                           "type_ord", F.col("serial").cast("bigint").alias("serial"), "hit_class", "type",
+                           F.col("observed_track").alias("allele"), "map_weight", "strain", "reading_frame", "validated")
+
+
 # Reference SQL (DuckDB dialect), written independently of the DataFrame code
 # as its check, over tables registered under their names.
 
