@@ -32,6 +32,9 @@ BUCKETS, SEGMENT = 1 << 20, 1 << 12
 #: Shared shingles that a document can ask of a partner, at most; and what verifying one costs in postings read.
 MATCHES, VERIFY = 8, 50
 
+#: Ids of compared documents fall into this many slots, so that a table of bounded size keeps most other texts out of the shuffle.
+SLOTS = 1 << 20
+
 #: Rounds of comparisons with hubs before the exact join.
 HUB_ROUNDS = 2
 
@@ -109,7 +112,9 @@ def _verified(pairs: DataFrame, documents: DataFrame, words: int, num: int, den:
     """The pairs (a, b) whose whole sets are similar enough; sets are built only for the documents in them."""
     pairs = staged(pairs, "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = staged(_sets(documents.join(compared, "doc", "left_semi"), words), "sets")
+    slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot")
+    near = documents.select("*", slot).join(F.broadcast(compared.select(slot).distinct()), "slot", "left_semi")
+    sets = staged(_sets(near.join(compared, "doc", "left_semi"), words), "sets")
     left = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
     both = left.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y")).cast("long")
