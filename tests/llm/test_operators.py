@@ -163,6 +163,24 @@ def test_shared_passages_are_found_with_their_places(spark):
     assert abs(found["start_word"] - 60) <= 2 and abs(found["end_word"] - 140) <= 2 and found["similarity"] > 0.95
 
 
+def covered(rows, doc: int, start: int, end: int, share: float = 0.9) -> bool:
+    """Whether one row has at least that share of a stretch of the document."""
+    return any(r["doc_id"] == doc and min(r["end_word"], end) - max(r["start_word"], start) >= share * (end - start) for r in rows)
+
+
+def numbers(random_: random.Random, n: int) -> list[str]:
+    return [f"w{random_.randrange(10**6)}" for _ in range(n)]
+
+
+def test_shared_passages_of_common_lines_meet_their_partner(spark):
+    random_ = random.Random(1)
+    lines = [numbers(random_, 20) for _ in range(12)]
+    passages = [sum(random_.sample(lines, 3), []) for _ in range(60)]
+    texts = [" ".join(numbers(random_, 20) + p + numbers(random_, 20)) for p in passages + passages]
+    rows = shared_passages(documents(spark, texts)).collect()
+    assert all(covered(rows, k, 20, 80) for k in range(len(texts)))
+
+
 def test_benchmark_passages_survive_edits_and_layout(spark):
     item = prose(11, 30)
     bench = spark.createDataFrame([("a", item), ("b", prose(12, 30)), ("c", "short")], "item_id string, text string")
