@@ -181,6 +181,19 @@ def test_shared_passages_of_common_lines_meet_their_partner(spark):
     assert all(covered(rows, k, 20, 80) for k in range(len(texts)))
 
 
+def test_shared_passages_with_a_fifth_of_the_words_changed(spark):
+    random_ = random.Random(2)
+    texts = []
+    for _ in range(40):
+        passage = numbers(random_, 100)
+        edited = list(passage)
+        for k in random_.sample(range(3, 97), 20):
+            edited[k] = "changed"
+        texts += [" ".join(numbers(random_, 30) + p + numbers(random_, 30)) for p in (passage, edited)]
+    rows = shared_passages(documents(spark, texts)).collect()
+    assert all(covered(rows, k, 30, 130, 0.6) for k in range(len(texts)))
+
+
 def test_benchmark_passages_survive_edits_and_layout(spark):
     item = prose(11, 30)
     bench = spark.createDataFrame([("a", item), ("b", prose(12, 30)), ("c", "short")], "item_id string, text string")
