@@ -194,6 +194,17 @@ def test_shared_passages_with_a_fifth_of_the_words_changed(spark):
     assert all(covered(rows, k, 30, 130, 0.6) for k in range(len(texts)))
 
 
+def test_every_copy_of_a_shared_passage_has_a_row(spark):
+    random_ = random.Random(3)
+    passage = numbers(random_, 55)
+    texts = [" ".join(numbers(random_, 30) + passage), " ".join(sum((passage + numbers(random_, 30) for _ in range(13)), [])),
+             "word " * 60, "word " * 400]
+    rows = shared_passages(documents(spark, texts)).collect()
+    assert all(covered(rows, 1, 85 * k, 85 * k + 55) for k in range(13))
+    words = {w for r in rows if r["doc_id"] == 3 for w in range(r["start_word"], r["end_word"])}
+    assert len(words) >= 350
+
+
 def test_benchmark_passages_survive_edits_and_layout(spark):
     item = prose(11, 30)
     bench = spark.createDataFrame([("a", item), ("b", prose(12, 30)), ("c", "short")], "item_id string, text string")
