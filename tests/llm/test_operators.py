@@ -123,6 +123,23 @@ def test_licence_templates(spark):
     assert [p["start"] for p in rows[5]["places"]] == [0, 2, 4]
 
 
+def test_licences_are_known_by_their_standard_notices(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License, or (at your option) any later version.": "gpl-3.0",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2": "gpl-2.0",
+        "Distributed under the GPLv3.": "gpl-3.0",
+        "Licensed under the MIT License": "mit",
+        "This project is available under the terms of the MIT license.": "mit",
+        "The MIT License is short, and so is the General Public License's name.": None,
+    }
+    rows = {r["doc_id"]: [n["label"] for n in r["notices"]] for r in scan_licenses(documents(spark, list(notices))).collect()}
+    assert [rows[k] for k in range(len(notices))] == [[label] if label else [] for label in notices.values()]
+
+
 def brute_groups(texts, words, num, den):
     sets = []
     for text in texts:

@@ -1,10 +1,11 @@
 """Licence scans by template markup.
 
 A template is a licence notice whose optional and replaceable regions are
-marked: ``[ ... ]`` may be absent, ``{n}`` stands for up to n words of any
-text. Each template becomes an automaton over words; a text has the licence
-when the automaton accepts a stretch of it, so all mandatory wording has to
-stand there exactly, in any case and with any punctuation.
+marked: ``[ ... ]`` may be absent, ``( ... | ... )`` is one of several
+wordings, ``{n}`` stands for up to n words of any text. Each template becomes
+an automaton over words; a text has the licence when the automaton accepts a
+stretch of it, so all mandatory wording has to stand there exactly, in any case
+and with any punctuation.
 """
 
 from __future__ import annotations
@@ -25,21 +26,28 @@ VALUES = byte_values(SEPARATORS)
 #: Phrases that name a licence, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices by label. Each starts with a mandatory word.
+_GPL = ("under [the terms of] [the] ((gnu general public license|[gnu] gpl) [gpl] [as published by the free software foundation] [either] "
+        "(version #|v#|#) [0]|[gnu] gplv#|version # of the (gnu general public license|[gnu] gpl))")
+_CC = "under [the terms of] [a|the] (cc by|creative commons attribution)"
+_NC, _SA, _ND = " (nc|noncommercial|non commercial)", " (sa|sharealike|share alike)", " (nd|noderivatives|noderivs|no derivatives|no derivs)"
+_CC_END = " [4 0|3 0|2 5|2 0|1 0] [international|unported|generic] [public] [license|licence]"
+
+#: Notices by label. Each starts with a mandatory word; what stands before "under" (licensed, released, modify it) is free.
 TEMPLATES = {
-    "apache-2.0": "licensed under [the terms of] the apache license [version] 2 0 [the license]",
+    "apache-2.0": "under [the terms of] the apache license [version] 2 0 [the license]",
     "bsd-3-clause": "redistribution and use in source and binary forms with or without modification are permitted provided that "
                     "the following conditions are met {120} neither the name of {20} nor the names of {12} contributors may be used",
-    "cc-by": "licensed under [a] [the] cc by [4 0] [3 0]",
-    "cc-by-nc": "licensed under [a] [the] cc by nc [4 0] [3 0]",
-    "cc-by-sa": "licensed under [a] [the] cc by sa [4 0] [3 0]",
-    "gpl-2.0": "licensed under [the terms of] the gnu general public license [as published by the free software foundation] "
-               "[either] version 2",
-    "gpl-3.0": "licensed under [the terms of] the gnu general public license [as published by the free software foundation] "
-               "[either] version 3",
+    "cc-by": _CC + _CC_END,
+    "cc-by-nc": _CC + _NC + _CC_END,
+    "cc-by-nc-nd": _CC + _NC + _ND + _CC_END,
+    "cc-by-nc-sa": _CC + _NC + _SA + _CC_END,
+    "cc-by-nd": _CC + _ND + _CC_END,
+    "cc-by-sa": _CC + _SA + _CC_END,
+    "gpl-2.0": _GPL.replace("#", "2"),
+    "gpl-3.0": _GPL.replace("#", "3"),
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
            "provided that the above copyright notice and this permission notice appear in all copies",
-    "mit": "released under the mit license",
+    "mit": "under [the terms of] [the|an] mit (license|licence)",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
                 "documentation files [the software] to deal in [the software] {4} without restriction including without limitation "
                 "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
@@ -63,13 +71,22 @@ class Automaton:
         self.steps: list[dict[int, int]] = [{}]
         self.free: dict[int, int] = {}
         self.skips: dict[int, list[int]] = {}
-        opened: list[int] = []
-        for part in re.findall(r"\[|\]|\{\d+\}|[^\s\[\]{}]+", template):
+        opened: list[list[int]] = []  # where each open region starts, then where its wordings so far end
+        for part in re.findall(r"[\[\]()|]|\{\d+\}|[^\s\[\](){}|]+", template):
             here = len(self.steps) - 1
-            if part == "[":
-                opened.append(here)
-            elif part == "]":
-                self.skips.setdefault(opened.pop(), []).append(here)
+            if part in "[(":
+                self.skips.setdefault(here, []).append(here + 1)
+                self.steps.append({})
+                opened.append([here])
+            elif part == "|":
+                self.skips.setdefault(opened[-1][0], []).append(here + 1)
+                self.steps.append({})
+                opened[-1].append(here)
+            elif part in "])":
+                start, *ends = opened.pop()
+                for end in [*ends, here, *([start] if part == "]" else [])]:
+                    self.skips.setdefault(end, []).append(here + 1)
+                self.steps.append({})
             elif part[0] == "{":
                 for k in range(int(part[1:-1])):
                     self.free[here + k] = here + k + 1
@@ -110,8 +127,8 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES, te
     Returns, one row per input row, id_column; n_words long; places
     array<struct<label string, start long>>, where a phrase's words stand one
     after the other; and notices array<struct<label string, start long,
-    words long>>, the stretches that templates accept. Words count from 0.
-    Null and empty texts have no words. Other columns are ignored.
+    words long>>, the stretches that templates accept, of those with the same
+    start only the longest. Words count from 0. Null and empty texts have no words. Other columns are ignored.
     """
     wanted = [(_hashes(phrase.split()), label) for phrase, label in phrases.items()]
     automata = [(Automaton(template), label) for label, template in templates.items()]
@@ -141,6 +158,12 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES, te
                 for i, w in zip(row.tolist(), at.tolist()):
                     if n := automaton.match(words[w:min(w + longest, int(firsts[i + 1]))].tolist()):
                         notices[i].append({"label": label, "start": w - int(firsts[i]), "words": n})
+            for i, found in enumerate(notices):
+                if len(found) > 1:  # "by" is only the beginning of "by nc"
+                    most = {}
+                    for n in found:
+                        most[n["start"]] = max(most.get(n["start"], 0), n["words"])
+                    notices[i] = [n for n in found if n["words"] == most[n["start"]]]
             yield pa.RecordBatch.from_arrays(
                 [batch[id_column], pa.array(np.diff(firsts)), pa.array(places, place), pa.array(notices, notice)],
                 [id_column, "n_words", "places", "notices"])
