@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.llm.bpe import decode_documents, encode_documents
+from varloom.llm.centroids import cluster_vectors
 from varloom.llm.decontamination import find_benchmark_passages
 from varloom.llm.jaccard_join import similar_groups
 from varloom.llm.licenses import scan_licenses
 from varloom.llm.passages import shared_passages
+from varloom.llm.periodic_runs import collapse_runs
 from varloom.llm.quality import score_quality, train_quality
 from varloom.llm.secret_scan import BASE_RULES, find_secrets
 from varloom.llm.text import table
+from varloom.llm.token_files import read_tokens, write_tokens
 from varloom.llm.token_counts import count_tokens, read_pieces
 from varloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from varloom.llm.vector_index import nearest_neighbours
+from varloom.session import new_work_dir
 
 #: Texts of each label that the toxicity model learns from, at most.
 TOXICITY_SAMPLE = 800
@@ -144,3 +148,33 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of at least 50 words that documents share, exactly or nearly."""
     return shared_passages(table(spark, tables_dir, "documents"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most, and digests of runs and collapsed text.
+
+    The run with the greatest length / period counts as repeating most, the first one of equals.
+    """
+    run = "struct<start: bigint, length: bigint, period: bigint>"
+    most = F.aggregate("runs", F.lit(None).cast(run), lambda best, r: F.when(
+        best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return collapse_runs(documents).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with a digest of each vector's centroid."""
+    found = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in token files, as read back from them."""
+    path = new_work_dir(spark, "tokens")
+    write_tokens(table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_tokens(spark, path).select("doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+                                           F.crc32("tokens").alias("ids_crc32"))
