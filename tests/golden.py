@@ -17,7 +17,7 @@ VARIANT_XML = """<ExchangeSet xmlns="urn:example:variants">
     <Ss ssId="11" orient="forward" validated="by-cluster"><Sequence><Observed>C/T</Observed></Sequence></Ss>
     <Ss ssId="12" orient="reverse" validated="by-frequency"/>
     <Ss ssId="13" orient="forward" validated="by-frequency"/>
-    <Assembly groupLabel="Rnor_6.0" releaseBuild="149" genomeBuild="6.0">
+    <Assembly groupLabel="Rnor_6.0" dbSnpBuild="149" genomeBuild="6.0">
       <Component chromosome="1" start="0" end="9" orientation="fwd">
         <MapLoc asnFrom="4" asnTo="4" orient="forward">
           <FxnSet fxnClass="reference" mrnaAcc="NM_1" readingFrame="1"/>

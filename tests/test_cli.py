@@ -13,7 +13,8 @@ def test_load_appends_into_another_folder_and_a_rerun_adds_nothing(spark, sf_sma
     into = os.path.join(scratch, "appends")
     first = main(["load", "--tables", sf_small, "--into", into, "--clinical-only"], spark)
     expected = {r.table_name: r.rows for r in load.load_run_counts(spark, sf_small).collect()}
-    assert first == expected
+    skipped = [r.asDict() for r in load.load_stats(spark, sf_small).collect()]
+    assert first == {**expected, "skipped": skipped}
     again = main(["load", "--tables", sf_small, "--into", into, "--clinical-only"], spark)
     assert again["hgvs_names"] == 0 and again["merge_history"] == 0
     assert again["variant_rows"] <= again["candidates"] and again["candidates"] == first["candidates"]

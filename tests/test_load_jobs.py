@@ -70,23 +70,25 @@ def test_written_tracks_start_with_the_header_and_hold_every_line(spark, sf_smal
     assert {r.first_line for r in files.collect()} == {"##gff-version 3"}
     lines = T.format_gff3_lines(spark, sf_small)
     assert written.count() == lines.count() + files.count()
-    for folder in os.listdir(path):
-        if not folder.startswith("file_name="):
-            continue
-        parts = sorted(p for p in os.listdir(os.path.join(path, folder)) if p.startswith("part-"))
-        with open(os.path.join(path, folder, parts[0])) as handle:
+    # Each track is one finished file, and nothing else is left in the folder.
+    names = sorted(n for n in os.listdir(path) if not n.startswith("."))
+    assert names == sorted(r.file_name for r in files.collect())
+    for name in names:
+        with open(os.path.join(path, name)) as handle:
             assert handle.readline() == "##gff-version 3\n"
 
 
-def test_first_line_follows_part_order_not_text(spark, scratch):
-    folder = os.path.join(scratch, "tracks", "file_name=t.gff3")
-    os.makedirs(folder)
-    # Made-up parts: the second part's lines sort before the first part's.
-    for name, body in [("part-00000-x.c000.txt", "zz first\nyy second\n"), ("part-00001-x.c000.txt", "aa third\n")]:
-        with open(os.path.join(folder, name), "w") as handle:
-            handle.write(body)
-    got = T.first_lines(spark, os.path.join(scratch, "tracks")).collect()
-    assert [(r.file_name, r.first_line) for r in got] == [("t.gff3", "zz first")]
+def test_a_track_over_many_partitions_is_one_file_in_order(spark, scratch):
+    path = os.path.join(scratch, "tracks")
+    lines = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, "big.gff3").otherwise("small.gff3").alias("file_name"),
+                                       (F.col("id") + 1).alias("serial"), F.concat(F.lit("line "), "id").alias("line"))
+    files = spark.createDataFrame([(f"{n}.gff3", "header") for n in ("big", "small", "empty")], "file_name string, first_line string")
+    T.write_lines(lines.repartitionByRange(23, "serial"), files, path)
+    text = {name: open(os.path.join(path, f"{name}.gff3")).read().splitlines() for name in ("big", "small", "empty")}
+    assert text["big"] == ["header", *[f"line {k}" for k in range(30_000) if k % 3]]
+    assert text["small"] == ["header", *[f"line {k}" for k in range(0, 30_000, 3)]]
+    assert text["empty"] == ["header"]
+    assert {r.first_line for r in T.first_lines(spark, path).collect()} == {"header"}
 
 
 def test_empty_inputs_give_empty_results(spark, sf_small, scratch):

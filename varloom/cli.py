@@ -27,26 +27,48 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from varloom.operators.maintenance import apply_minor_allele_updates, diff_releases, release_rows
+from varloom.operators.quality import SKIPS
 from varloom.operators.records import DEFAULT_GROUP_LABEL
 from varloom.operators.tracks import DEFAULT_LABELS
 from varloom.plans import load, maintenance, quality, tracks
 from varloom.plans.genome import scan_genome
+from varloom.plans.release_folder import load_release
 from varloom.session import build_session
 from varloom.sources.fasta import fasta_tiles
-from varloom.sources.genome import TILE_WIDTH
+from varloom.sources.genome import TILE_WIDTH, store_genome, stored_genome
 from varloom.sources.files import select_load_records
 from varloom.sources.positions import read_position_files, rejected_positions
-from varloom.sources.store import LoadTables
+from varloom.sources.store import LoadTables, file_names
 from varloom.sources.tables import MAF_UPDATE_DDL, read_table
 
 
 def _load(spark: SparkSession, args) -> dict:
     tables = LoadTables.over([args.tables], args.into) if args.into else LoadTables.at(args.tables)
     records = select_load_records(read_table(spark, args.tables, "rs_records"))
-    tiles, width = load.genome_tiles(spark, args.tables, args.map_key)
+    if args.genome:
+        tiles, width = stored_genome(spark, args.genome, args.map_key), args.width
+    else:
+        tiles, width = load.genome_tiles(spark, args.tables, args.map_key)
     result = load.run_load(spark, records, tiles, width, tables, args.source, args.map_key, args.group_label,
-                           clinical_only=args.clinical_only, dump_path=args.dump)
-    return {r.table_name: r.rows for r in load.run_counts(result).collect()}
+                           clinical_only=args.clinical_only, dump_path=args.dump,
+                           per_locus_chromosome=args.per_locus_chromosome)
+    result.release()
+    return {**result.counts, "skipped": [dict(zip(("file_chr", *SKIPS), row)) for row in result.skipped]}
+
+
+def _load_release(spark: SparkSession, args) -> dict:
+    tables = LoadTables.at(args.tables)
+    if args.genome:
+        tiles, width = stored_genome(spark, args.genome, args.map_key), args.width
+    else:
+        tiles, width = load.genome_tiles(spark, args.tables, args.map_key)
+    result = load_release(spark, args.folder, args.staging, args.tracks, tiles, width, tables, args.source, args.map_key,
+                          args.group_label, tuple(args.label) if args.label else DEFAULT_LABELS, args.strain_names,
+                          clinical_only=args.clinical_only, dump_path=args.dump,
+                          per_locus_chromosome=args.per_locus_chromosome)
+    result.release()
+    return {**result.counts, "tracks": len(file_names(spark, args.tracks)),
+            "skipped": [dict(zip(("file_chr", *SKIPS), row)) for row in result.skipped]}
 
 
 def _export(spark: SparkSession, args) -> dict:
@@ -109,8 +131,8 @@ def _genome(spark: SparkSession, args) -> dict:
         tiles = fasta_tiles(spark, args.fasta, args.map_key, args.width)
     else:
         tiles = scan_genome(spark, args.tables, args.width)
-    tiles.write.mode("errorifexists").partitionBy("map_key", "chromosome").parquet(args.out)
-    return {"tiles": spark.read.parquet(args.out).count()}
+    store_genome(tiles, args.out, args.map_key, args.buckets)
+    return {"tiles": stored_genome(spark, args.out, args.map_key).count()}
 
 
 def parser() -> argparse.ArgumentParser:
@@ -124,13 +146,28 @@ def parser() -> argparse.ArgumentParser:
         p.set_defaults(run=run)
         return p
 
+    def load_options(p: argparse.ArgumentParser) -> None:
+        p.add_argument("--source", default=load.DEFAULT_SOURCE)
+        p.add_argument("--map-key", type=int, default=load.DEFAULT_MAP_KEY)
+        p.add_argument("--group-label", default=DEFAULT_GROUP_LABEL)
+        p.add_argument("--clinical-only", action="store_true")
+        p.add_argument("--per-locus-chromosome", action="store_true",
+                       help="store each placement under its own component's chromosome")
+        p.add_argument("--dump", help="write the audit file of every candidate row here")
+        p.add_argument("--genome", help="genome that the genome command stored, instead of the genome_lines table")
+        p.add_argument("--width", type=int, default=TILE_WIDTH, help="bases per tile of the stored genome")
+
     p = job("load", _load, "load variant records as guarded appends to the variant and side tables")
     p.add_argument("--into", help="append to this folder instead of the table folder")
-    p.add_argument("--source", default=load.DEFAULT_SOURCE)
-    p.add_argument("--map-key", type=int, default=load.DEFAULT_MAP_KEY)
-    p.add_argument("--group-label", default=DEFAULT_GROUP_LABEL)
-    p.add_argument("--clinical-only", action="store_true")
-    p.add_argument("--dump", help="write the audit file of every candidate row here")
+    load_options(p)
+
+    p = job("load-release", _load_release, "load a folder of gzipped release files and write its tracks")
+    p.add_argument("--folder", required=True, help="folder with ds_ch<c>.xml.gz and gt_chr<c>.xml.gz")
+    p.add_argument("--staging", required=True, help="new folder for the release's record tables")
+    p.add_argument("--tracks", required=True, help="new folder for the track files")
+    p.add_argument("--label", action="append", help="assembly label to build tracks for (repeatable)")
+    p.add_argument("--strain-names", action="store_true")
+    load_options(p)
 
     p = job("export", _export, "write one release's positions on one assembly as a position file")
     p.add_argument("--out", required=True)
@@ -171,10 +208,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True)
     p.add_argument("--group-label", default=DEFAULT_GROUP_LABEL)
 
-    p = job("genome", _genome, "write the genome as position-addressable tiles", tables=False)
+    p = job("genome", _genome, "store one assembly's genome as tiles that loads look bases up in", tables=False)
     p.add_argument("--fasta", nargs="+", help="FASTA files to read instead of the genome_lines table")
     p.add_argument("--map-key", type=int, default=load.DEFAULT_MAP_KEY)
     p.add_argument("--width", type=int, default=TILE_WIDTH)
+    p.add_argument("--buckets", type=int, default=200, help="about as many as a load's shuffle partitions")
     p.add_argument("--out", required=True)
     return top
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.session import checkpoint_root
+from varloom.session import checkpoint_root, staged
 
 _PARTITION_SHIFT = 33
 
@@ -38,8 +38,8 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
     within = list(within or [])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in within + order_by] + [F.col("_nr_tie")]
-    staged = rows.checkpoint(eager=True).withColumn("_nr_tie", F.monotonically_increasing_id())
-    ranged = staged.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    fixed = rows.checkpoint(eager=True).withColumn("_nr_tie", F.monotonically_increasing_id())
+    ranged = fixed.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_nr_id", F.monotonically_increasing_id()).withColumn(
         "_nr_part", F.shiftright("_nr_id", _PARTITION_SHIFT))
     groups = ["_nr_part"] + within
@@ -55,20 +55,18 @@ def number_rows(rows: DataFrame, order_by: list[str], within: list[str] | None =
     return numbered.drop("_nr_id", "_nr_part", "_nr_offset", "_nr_first", "_nr_tie")
 
 
-def number_staged(staged: DataFrame, out: str = "row_no", start: int = 1) -> DataFrame:
-    """Add ``out``: a dense number per row of a staged (checkpointed) DataFrame.
+def number_staged(rows: DataFrame, path: str, out: str = "row_no") -> DataFrame:
+    """The rows staged at ``path``, with ``out``: 1, 2, ... in the order they were written.
 
-    A staged DataFrame keeps its partitions and row order when recomputed, so
-    ``monotonically_increasing_id`` is stable on it. Per-partition counts (one
-    row per partition) are prefix-summed and broadcast; no row moves. The
-    numbers follow partition order, not any column order.
+    A row's partition and place in it are written with it, so reading the rows again
+    in other partitions changes no number. Counts per partition (one row each) are
+    prefix-summed and broadcast; no row moves.
     """
-    tagged = staged.withColumn("_ns_id", F.monotonically_increasing_id()).withColumn(
+    tagged = staged(rows.withColumn("_ns_id", F.monotonically_increasing_id()), path).withColumn(
         "_ns_part", F.shiftright("_ns_id", _PARTITION_SHIFT))
     counts = tagged.groupBy("_ns_part").agg(F.count(F.lit(1)).alias("_ns_count"))
     before = Window.orderBy("_ns_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_ns_part", F.coalesce(F.sum("_ns_count").over(before), F.lit(0)).alias("_ns_offset"))
     joined = tagged.join(F.broadcast(offsets), "_ns_part")
     place = F.col("_ns_id") - F.shiftleft(F.col("_ns_part"), _PARTITION_SHIFT)
-    return joined.withColumn(out, (F.lit(start) + F.col("_ns_offset") + place).cast("bigint")).drop(
-        "_ns_id", "_ns_part", "_ns_offset")
+    return joined.withColumn(out, (F.col("_ns_offset") + place + 1).cast("bigint")).drop("_ns_id", "_ns_part", "_ns_offset")

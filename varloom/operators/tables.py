@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varloom.operators.numbering import number_rows
-from varloom.sources.tables import VARIANT_KEY, VARIANT_NAMES
+from varloom.sources.tables import VARIANT_KEY
 
 # Load order of candidates: file chromosome as text, record, locus, allele.
 LOAD_ORDER = ["file_chr", "rec_ord", "locus_ord", "allele_ord"]
+# Size of the filter that thins stored rows before they are compared: 8 MB of bits, in
+# one million words of a broadcast table at most.
+FILTER_BITS = 1 << 26
 
 
 def _any_null(cols: list[str]):
@@ -52,52 +54,42 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: list[str], null_safe: b
     return rows.join(s, reduce(lambda a, b: a & b, conds), "left_anti")
 
 
-def next_variant_ids(new_rows: DataFrame, stored: DataFrame, order_by: list[str]) -> DataFrame:
-    """Give each new row a unique ``variant_id`` above every stored one.
+def possibly_in(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key may be among those of ``rows``: all that are, and few others.
 
-    Ids are dense and follow ``order_by``, so a rerun over the same rows
-    hands out the same ids.
+    A bitmap of the keys' hashes is broadcast. It has FILTER_BITS bits at most, however
+    many rows there are. So a comparison shuffles about as many stored rows as there
+    are new ones, not the whole table. Keys with a null part are hashed too.
     """
-    top = stored.agg(F.max("variant_id")).first()[0]
-    return number_rows(new_rows, order_by, start=(top or 0) + 1, out="variant_id")
+    place = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("_f_word"), (place % 64).cast("int")
+    words = rows.select(word, bit.alias("_f_bit")).groupBy("_f_word").agg(
+        F.bit_or(F.expr("shiftleft(1L, _f_bit)")).alias("_f_bits"))
+    return stored.withColumns({"_f_word": F.floor(place / 64), "_f_bit": bit}).join(F.broadcast(words), "_f_word").where(
+        F.getbit("_f_bits", F.col("_f_bit")) == 1).drop("_f_word", "_f_bit", "_f_bits")
 
 
 def new_variant_rows(candidates: DataFrame, stored: DataFrame, source: str, map_key: int,
-                     order_by: list[str] = LOAD_ORDER, null_safe: bool = False,
-                     sequence: str | None = None, top_id: int | None = None) -> DataFrame:
-    """Candidate rows that a guarded append stores, with fresh ids, in table layout.
+                     order_by: list[str] = LOAD_ORDER) -> DataFrame:
+    """Candidate rows that a guarded append stores: the first for each key that isn't stored yet.
 
     Candidates all belong to one release and assembly, so only stored rows of
     that release and assembly are compared; on a partitioned table the filter
-    prunes every other partition. With ``sequence``, the name of a unique
-    positive number already on each candidate, a new id is ``top_id`` plus
-    that number, so no further ordering pass is needed; otherwise new rows
-    are numbered densely in ``order_by`` order.
+    prunes every other partition. A key with a null part never matches a stored key,
+    so those rows go straight through. ``candidates`` are staged rows, read twice.
     """
     in_scope = stored.filter((F.col("source") == source) & (F.col("map_key") == map_key))
-    if null_safe:
-        fresh = absent_from(first_per_key(candidates, VARIANT_KEY, order_by, null_safe=True), in_scope,
-                            VARIANT_KEY, null_safe=True)
-    else:
-        # A key with a null part never matches a stored key, so those rows go
-        # straight through; only complete keys are deduplicated and compared.
-        complete = candidates.filter(~_any_null(VARIANT_KEY))
-        firsts = first_per_key(complete, VARIANT_KEY, order_by, null_safe=True)
-        fresh = absent_from(firsts, in_scope, VARIANT_KEY).unionByName(candidates.filter(_any_null(VARIANT_KEY)))
-    if sequence is None:
-        with_ids = next_variant_ids(fresh, stored, order_by + VARIANT_KEY)
-    else:
-        top = top_id if top_id is not None else (stored.agg(F.max("variant_id")).first()[0] or 0)
-        with_ids = fresh.withColumn("variant_id", (F.lit(top) + F.col(sequence)).cast("bigint"))
-    return with_ids.select(*VARIANT_NAMES)
+    complete = candidates.filter(~_any_null(VARIANT_KEY))
+    firsts = first_per_key(complete, VARIANT_KEY, order_by, null_safe=True)
+    known = possibly_in(in_scope.select(*VARIANT_KEY), complete, VARIANT_KEY)
+    return absent_from(firsts, known, VARIANT_KEY).unionByName(candidates.filter(_any_null(VARIANT_KEY)))
 
 
 def new_pairs(pairs: DataFrame, stored: DataFrame, key: list[str], order_by: list[str] | None = None) -> DataFrame:
-    """Distinct pairs (or first per key by ``order_by``) not stored yet."""
+    """Distinct pairs (or first per key by ``order_by``) not stored yet. ``pairs`` comes from staged rows, read twice."""
+    complete = pairs.filter(~_any_null(key))
     if order_by:
-        firsts = first_per_key(pairs.filter(~_any_null(key)), key, order_by)
-        firsts = firsts.drop(*order_by)
+        firsts = first_per_key(complete, key, order_by, null_safe=True).drop(*order_by)
     else:
-        firsts = pairs.filter(~_any_null(key)).dropDuplicates(key)
-    return absent_from(firsts, stored, key)
-
+        firsts = complete.dropDuplicates(key)
+    return absent_from(firsts, possibly_in(stored.select(*key), complete, key), key)

@@ -9,6 +9,10 @@ numbering orders rows across records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from varloom.functions.gff3 import (FEATURE_NAME_PREFIX, GFF3_HEADER, TRACK_PREF
 from varloom.functions.text import int_or_null, is_int, non_empty, or_empty
 from varloom.operators.lists import with_last_per_key
 from varloom.operators.numbering import number_rows
+from varloom.sources.store import name_single_files
 
 DEFAULT_LABELS = ("Rnor_6.0",)
 # Order of the serial numbers of one assembly's track lines, across all files.
@@ -194,16 +199,28 @@ def track_files(records: DataFrame, labels=DEFAULT_LABELS, prefix: str = TRACK_P
         F.lit(GFF3_HEADER).alias("first_line"))
 
 
-def write_tracks(lines: DataFrame, files: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write each track as a folder ``<path>/file_name=<track file>`` of ordered part files.
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines in order as pieces of text: the lines of one file that follow each other in a batch."""
+    for batch in batches:
+        names = batch["file_name"].to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)] if len(names) else []
+        for start, end in zip(cuts, cuts[1:]):
+            lines = batch["line"].slice(start, end - start).to_pylist()
+            yield pa.RecordBatch.from_pydict({"file_name": [names[start]], "serial": [batch["serial"][start].as_py()],
+                                              "text": ["\n".join(lines)]})
+
+
+def write_tracks(lines: DataFrame, files: DataFrame, path: str, work: str) -> list[str]:
+    """Write each track as one file ``<path>/<track file>``, header first, lines by serial; returns the files' names.
 
-    The header row sorts first, lines follow in serial order, and a track's
-    rows are range-partitioned so a large chromosome is spread over many
-    tasks; its part files, concatenated in name order, are the GFF3 file.
+    Lines are joined to pieces where they are (thousands of lines each), so the one
+    task that writes a large track puts pieces in order, not lines. ``work`` is a
+    fresh folder on the file system of ``path``; finished files are renamed out of it.
     """
-    spark = lines.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    headers = files.select("file_name", F.lit(0).cast("bigint").alias("serial"), F.col("first_line").alias("line"))
-    rows = lines.select("file_name", "serial", "line").unionByName(headers)
-    (rows.repartitionByRange(n, "file_name", "serial").sortWithinPartitions("file_name", "serial")
-     .select("file_name", "line").write.mode("errorifexists").partitionBy("file_name").text(path))
+    headers = files.select("file_name", F.lit(0).cast("bigint").alias("serial"), F.col("first_line").alias("text"))
+    pieces = lines.select("file_name", "serial", "line").sortWithinPartitions("file_name", "serial").mapInArrow(
+        _pieces, "file_name string, serial bigint, text string")
+    tasks = 3 * max(files.count(), 1)  # so that two large tracks seldom share one
+    (pieces.unionByName(headers).repartition(tasks, "file_name").sortWithinPartitions("file_name", "serial")
+     .select("file_name", "text").write.partitionBy("file_name").text(work))
+    return name_single_files(lines.sparkSession, work, path, "file_name")

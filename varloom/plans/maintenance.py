@@ -9,18 +9,19 @@ table in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from varloom.operators.maintenance import (apply_minor_allele_updates, carry_annotations, diff_releases,
                                            release_rows, skeleton_rows, summary_scan)
 from varloom.operators.maintenance import export_positions as export_rows
-from varloom.operators.tables import absent_from, next_variant_ids
+from varloom.operators.numbering import number_rows
+from varloom.operators.tables import absent_from
 from varloom.session import new_work_dir
 from varloom.sources.positions import (good_positions, read_position_file, rejected_positions,
                                        write_position_file)
-from varloom.sources.store import StoredTable
-from varloom.sources.tables import (VARIANT_KEY, VARIANT_NAMES, VARIANT_PARTITIONS, VARIANT_SCHEMA, VARIANT_SORT,
-                                    read_table, table_path)
+from varloom.sources.store import LoadTables, StoredTable, path_exists, variant_table
+from varloom.sources.tables import VARIANT_KEY, VARIANT_NAMES, VARIANT_SCHEMA, read_table
 
 DEFAULT_SOURCE = "b149"
 FROM_MAP_KEY = 17
@@ -32,22 +33,20 @@ IMPORT_COLUMNS = ["chromosome", "position", "snp_name", "source", "map_key", "al
 
 def variant_store(tables_dir: str, work_dir: str) -> StoredTable:
     """The variant table of a folder, with appends going to a work folder."""
-    return StoredTable(schema=VARIANT_SCHEMA, write_path=table_path(work_dir, "variant_rows"),
-                       read_paths=(table_path(tables_dir, "variant_rows"),),
-                       partition_by=tuple(VARIANT_PARTITIONS), columns=tuple(VARIANT_NAMES), sort_by=tuple(VARIANT_SORT))
+    return LoadTables.over([tables_dir], work_dir).variants
 
 
 def write_table_version(table: DataFrame, path: str) -> None:
-    """Write a changed variant table to a new location, partitioned by release and assembly.
+    """Write a changed variant table to a new location, laid out as appends are, so that it can be appended to.
 
-    The chromosome stays a plain column, because an empty text as a partition
-    comes back as null.
-
-    Rows are range-partitioned as appends are, so each task writes one
-    contiguous slice and a partition folder gets few files, not one per task.
+    The highest id is noted with the rows, counted while they are written.
     """
-    out = table.select(*VARIANT_NAMES).repartitionByRange(*VARIANT_PARTITIONS, *VARIANT_SORT)
-    out.write.mode("errorifexists").partitionBy("source", "map_key").parquet(path)
+    spark = table.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} is there already")
+    store, highest = variant_table([], path), Observation()
+    store.append(table.observe(highest, F.max("variant_id").alias("id")))
+    store.note_highest_id(spark, highest.get.get("id") or 0)
 
 
 def read_table_version(spark: SparkSession, path: str) -> DataFrame:
@@ -71,11 +70,13 @@ def run_import(spark: SparkSession, lines: DataFrame, store: StoredTable, source
     key already stored is skipped and repeated lines are stored once;
     importing the same file again appends nothing.
     """
-    stored = store.read(spark)
     rows = skeleton_rows(good_positions(lines), source, map_key)
     if null_safe_key:
+        stored = store.read(spark).filter((F.col("source") == source) & (F.col("map_key") == map_key))
         rows = absent_from(rows.dropDuplicates(VARIANT_KEY), stored, VARIANT_KEY, null_safe=True)
-    fresh = next_variant_ids(rows.drop("variant_id"), stored, IMPORT_ORDER).select(*VARIANT_NAMES)
+    numbered = number_rows(rows.drop("variant_id"), IMPORT_ORDER)
+    top = store.take_ids(spark, numbered.count())
+    fresh = numbered.withColumn("variant_id", F.col("row_no") + top).select(*VARIANT_NAMES)
     store.append(fresh)
     return fresh
 

@@ -10,6 +10,7 @@ from varloom.operators.maintenance import release_rows
 from varloom.operators.tracks import named_populations
 from varloom.session import checkpoint_root, new_work_dir
 from varloom.sources.positions import good_positions
+from varloom.sources.store import file_names
 from varloom.sources.tables import read_table
 
 VCF_HEADER = "##fileformat=VCFv4.3\n#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"
@@ -149,7 +150,9 @@ def write_vcf(table: DataFrame, path: str, rejected_path: str) -> None:
 
 
 def read_vcf(spark: SparkSession, path: str) -> DataFrame:
-    """The records of written VCF files."""
+    """The records of written VCF files; none if no row could be written."""
+    if not any(name.startswith("chrom=") for name in file_names(spark, path)):
+        return spark.createDataFrame([], "chromosome string, position int, snp_name string, ref_allele string, alt string")
     fields = F.split("value", "\t", -1)
     lines = spark.read.schema("value string").option("lineSep", "\n").text(f"{path}/*/*").where("not startswith(value, '#')")
     return lines.select(fields[0].alias("chromosome"), fields[1].cast("int").alias("position"), fields[2].alias("snp_name"),

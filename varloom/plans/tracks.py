@@ -22,8 +22,9 @@ from varloom.operators.genotypes import population_names, populations_per_varian
 from varloom.operators.tracks import (DEFAULT_LABELS, feature_loci as collapse_loci, feature_types as type_rows,
                                       number_features as serials, render_lines, track_files, with_strains,
                                       with_track_fields, write_tracks)
-from varloom.session import checkpoint_root, new_work_dir
+from varloom.session import checkpoint_root, new_folder, new_work_dir, remove_folder
 from varloom.sources.files import select_track_records
+from varloom.sources.store import file_names
 from varloom.sources.tables import read_table
 
 FEATURE_KEY = ["rec_ord", "asm_ord", "chromosome", "position"]
@@ -56,9 +57,19 @@ def track_lines(records: DataFrame, genotypes: DataFrame, populations: DataFrame
 
 def write_track_build(records: DataFrame, genotypes: DataFrame, path: str, populations: DataFrame | None = None,
                       labels=DEFAULT_LABELS, per_locus_types: bool = False) -> None:
-    """Write one GFF3 track per requested assembly and input file under ``path``."""
+    """Write one GFF3 file per requested assembly and input file under ``path``."""
     lines = track_lines(records, genotypes, populations, labels, per_locus_types)
-    write_tracks(lines, track_files(select_track_records(records), labels), path)
+    write_lines(lines, track_files(select_track_records(records), labels), path)
+
+
+def write_lines(lines: DataFrame, files: DataFrame, path: str) -> None:
+    """Write numbered lines as the track files that ``files`` lists.
+
+    Files are put together in a hidden folder beside them, which is removed at the end.
+    """
+    spark, work = lines.sparkSession, new_folder(path, "_parts")
+    write_tracks(lines, files, path, work)
+    remove_folder(spark, work)
 
 
 def features(spark: SparkSession, tables_dir: str, labels=DEFAULT_LABELS, per_locus_types: bool = False,
@@ -77,36 +88,25 @@ def build_tracks(spark: SparkSession, tables_dir: str, path: str, labels=DEFAULT
                       path, populations, labels, per_locus_types)
 
 
-def _written_tracks(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of the track folders under ``path``; None when the build wrote no track."""
-    text = spark.read.text(path)
-    return text if "file_name" in text.columns else None
-
-
 def read_tracks(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line)`` of written tracks."""
-    text = _written_tracks(spark, path)
-    if text is None:
+    if not file_names(spark, path):
         return spark.createDataFrame([], "file_name string, line string")
-    return text.select("file_name", F.col("value").alias("line"))
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def first_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, first_line)``: the line each written track starts with.
 
-    A track's first line opens its lowest-named part file. Only the first
-    split of each part is read, and a split's lines keep their order in the
-    scan, so the smallest (part, scan order) per track is its first line.
+    Only a file's first split is looked at. Its lines keep their order in the scan, so
+    the first of them is the file's.
     """
-    written = _written_tracks(spark, path)
-    if written is None:
+    if not file_names(spark, path):
         return spark.createDataFrame([], "file_name string, first_line string")
-    text = written.select(
-        "file_name", F.col("_metadata.file_name").alias("_part"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
-    return text.filter(F.col("_block") == 0).groupBy("file_name").agg(
-        F.min_by("line", F.struct("_part", "_row")).alias("first_line"))
+    text = spark.read.option("lineSep", "\n").text(path).where(F.col("_metadata.file_block_start") == 0)
+    rows = text.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_row"), "value")
+    return rows.groupBy("file_name").agg(F.min_by("value", "_row").alias("first_line"))
 
 
 # Jobs over a table folder.
@@ -219,7 +219,7 @@ def build_tracks_any_assembly(spark: SparkSession, tables_dir: str,
         rows = rows.withColumn(name, F.when(F.length(name) > 0, F.col(name)))
     numbered = serials(rows).checkpoint()
     files = track_files(select_track_records(read_table(spark, tables_dir, "rs_records")), labels)
-    write_tracks(render_lines(numbered), files, f"{new_work_dir(spark, 'tracks')}/{TRACK_PREFIX.rstrip('_')}")
+    write_lines(render_lines(numbered), files, f"{new_work_dir(spark, 'tracks')}/{TRACK_PREFIX.rstrip('_')}")
     return numbered.select("label", track_file_name(F.col("label"), F.col("file_chr")).alias("file_name"), *FEATURE_KEY,
                            "type_ord", F.col("serial").cast("bigint").alias("serial"), "hit_class", "type",
                            F.col("observed_track").alias("allele"), "map_weight", "strain", "reading_frame", "validated")

@@ -49,8 +49,9 @@ VARIANT_COLUMNS = [
 ]
 VARIANT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in VARIANT_COLUMNS])
 VARIANT_NAMES = [n for n, _ in VARIANT_COLUMNS]
-# Columns the variant table is partitioned by on disk.
-VARIANT_PARTITIONS = ["source", "map_key", "chromosome"]
+# Folders the variant table is partitioned into, and the columns they repeat. The
+# chromosome also stays a column, since an empty folder value is read back as null.
+VARIANT_PARTITIONS = {"source": "source", "map_key": "map_key", "chrom": "chromosome"}
 # Order of rows within a partition folder; it ends in the unique id, so it is total.
 VARIANT_SORT = ["position", "variant_id"]
 
