@@ -29,6 +29,9 @@ REACH, DECAY = 5, np.float32(0.6)
 #: Landmarks taken from words typical of toxic texts, and from other words.
 LANDMARKS = (96, 32)
 
+#: Texts of each label that half of a sample must have, or scores are fitted to the texts trained on.
+LEAST_HALF = 20
+
 
 def _symbols() -> np.ndarray:
     """64 symbols for bytes: letters in any case, the second bytes of accented letters, one for all else; 0 is a word's start."""
@@ -66,6 +69,13 @@ class Words:
         symbols[np.arange(len(kept)) + word] = SYMBOLS[data[kept]]
         return cls(symbols, np.searchsorted(kept, starts) + np.arange(len(starts)), firsts, starts)
 
+    def only(self, numbers: np.ndarray) -> Words:
+        """The words of these numbers, without their places in texts."""
+        lengths = np.diff(self.starts, append=len(self.symbols))[numbers]
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[numbers] - starts, lengths)
+        return Words(self.symbols[at], starts, np.zeros(1, int), np.zeros(0, int))
+
     def decide(self, weights: np.ndarray) -> np.ndarray:
         """For each word, the weighted sum of its subsequences over the norm of a word of that length."""
         if not len(self.starts):
@@ -84,16 +94,17 @@ class Words:
             total[:n] += found * (left[:n] > last) * DECAY ** (last + 1)
         return np.add.reduceat(total, self.starts) / word_norm(lengths)
 
-    def subsequences(self, word: int) -> np.ndarray:
-        """The table of one word's own subsequences, each weighted by what it spans, at unit norm."""
+    def subsequences(self, word: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of one word's own subsequences and the weight of each by what it spans, at unit norm."""
         end = self.starts[word + 1] if word + 1 < len(self.starts) else len(self.symbols)
         s = self.symbols[self.starts[word]:end]
-        table = np.zeros(1 << 18, np.float32)
+        found, weights = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
         for last in range(2, min(REACH, len(s) - 1) + 1):
             for middle in range(1, last):
                 n = len(s) - last
-                np.add.at(table, (s[:n] << 12) | (s[middle:n + middle] << 6) | s[last:], DECAY ** (last + 1))
-        return table / word_norm(np.array([len(s)]))[0]
+                found.append((s[:n] << 12) | (s[middle:n + middle] << 6) | s[last:])
+                weights.append(np.full(n, DECAY ** (last + 1)))
+        return np.concatenate(found), np.concatenate(weights) / word_norm(np.array([len(s)]))[0]
 
 
 def word_norm(lengths: np.ndarray) -> np.ndarray:
@@ -113,49 +124,97 @@ def worst(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of subsequences, and slope and offset that turn the worst word's decision into a probability."""
+    """Weights of subsequences, and points of the rising curve that turns the worst word's decision into a probability."""
 
     weights: np.ndarray
-    slope: float
-    offset: float
+    decisions: np.ndarray
+    chances: np.ndarray
 
     def score(self, column: pa.Array) -> np.ndarray:
         words = Words.of(column)
-        worst_word = worst(words.decide(self.weights), words.firsts)
-        return 1 / (1 + np.exp(-np.clip(self.slope * worst_word + self.offset, -30, 30)))
+        return np.interp(worst(words.decide(self.weights), words.firsts), self.decisions, self.chances)
+
+
+@dataclass
+class Sample:
+    """Labelled texts as numbers of distinct words. Only a few texts at a time are taken apart, to bound the memory."""
+
+    distinct: Words
+    word: np.ndarray
+    text: np.ndarray
+    closing: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None], at_once: int = 50) -> Sample:
+        number: dict[bytes, int] = {}
+        parts = []
+        for first in range(0, len(texts), at_once):
+            some = texts[first:first + at_once]
+            words = Words.of(pa.array(some, pa.string()))
+            ends = np.append(words.starts[1:], len(words.symbols))
+            spelled = (words.symbols[a:b].tobytes() for a, b in zip(words.starts.tolist(), ends.tolist()))
+            parts.append((np.array([number.setdefault(s, len(number)) for s in spelled], np.int32),
+                          np.repeat(np.arange(first, first + len(some), dtype=np.int32), np.diff(words.firsts)),
+                          _sentence_ends(some, words) if len(words.starts) else np.zeros(0, bool)))
+        lengths = np.array([len(s) // 4 for s in number], np.int64)
+        distinct = Words(np.frombuffer(b"".join(number), np.int32), np.cumsum(lengths) - lengths, np.zeros(1, int), np.zeros(0, int))
+        return cls(distinct, *(np.concatenate(part) for part in zip(*parts)))
+
+    def worst(self, decision: np.ndarray, texts: int) -> np.ndarray:
+        """The largest decision of each text's words, -1 for a text without any."""
+        return worst(decision[self.word], np.searchsorted(self.text, np.arange(texts + 1)))
 
 
 def train_toxicity(texts: list[str | None], labels: list[int], share: float = 0.1, rounds: int = 4) -> ToxicityModel:
     """Fit a model to labelled texts; share is the expected share of toxic ones where it will be used.
 
-    Without both labels the model gives every text the share as its score.
+    Without both labels the model gives every text the share as its score. The curve
+    from decisions to scores is fitted to the half of the texts that a machine trained
+    on the other half decides. Texts that it knows would look further apart than new
+    ones are.
     """
     label = np.asarray(labels, bool)
     if label.all() or not label.any():
-        return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, float(np.log(share / (1 - share))))
-    words = Words.of(pa.array(texts, pa.string()))
-    ends = np.append(words.starts[1:], len(words.symbols))
-    spelled = [words.symbols[a:b].tobytes() for a, b in zip(words.starts.tolist(), ends.tolist())]
-    _, sample, word = np.unique(_numbers(spelled), return_index=True, return_inverse=True)
-    text = np.repeat(np.arange(len(label)), np.diff(words.firsts))
-    pairs = np.unique(text.astype(np.int64) * len(sample) + word)
-    toxic = np.bincount(pairs[label[pairs // len(sample)]] % len(sample), minlength=len(sample))
-    clean = np.bincount(pairs[~label[pairs // len(sample)]] % len(sample), minlength=len(sample))
-    odds = np.log((toxic + 0.5) / label.sum()) - np.log((clean + 2.0) / (~label).sum())
+        return ToxicityModel(np.zeros(1 << 18, np.float32), np.zeros(1), np.array([share]))
+    sample = Sample.of(texts)
+    everything, half = np.ones(len(label), bool), np.zeros(len(label), bool)
+    for kind in (label, ~label):
+        half[np.flatnonzero(kind)[::2]] = True
+    weights = _train(sample, label, everything, rounds)
+    if min((label & ~half).sum(), (~label & ~half).sum()) < LEAST_HALF:
+        value, new = sample.worst(sample.distinct.decide(weights), len(label)), everything
+    else:
+        value, new = sample.worst(sample.distinct.decide(_train(sample, label, half, rounds)), len(label)), ~half
+    return ToxicityModel(weights, *_calibrate(value[new], label[new], share))
+
+
+def _train(sample: Sample, label: np.ndarray, used: np.ndarray, rounds: int) -> np.ndarray:
+    """Weights of subsequences learnt from the used texts, which have both labels."""
+    rows = used[sample.text]
+    numbers, word = np.unique(sample.word[rows], return_inverse=True)
+    text, closing, distinct = sample.text[rows], sample.closing[rows], sample.distinct.only(numbers)
+    kinds = len(numbers)
+    pairs = np.unique(text.astype(np.int64) * kinds + word)
+    toxic = np.bincount(pairs[label[pairs // kinds]] % kinds, minlength=kinds)
+    clean = np.bincount(pairs[~label[pairs // kinds]] % kinds, minlength=kinds)
+    odds = np.log((toxic + 0.5) / (label & used).sum()) - np.log((clean + 2.0) / (~label & used).sum())
     typical = np.argsort(-odds, kind="stable")[:LANDMARKS[0]]
     others = np.argsort(-clean, kind="stable")[:LANDMARKS[1]]
     landmarks = np.unique(np.concatenate([typical, others]))
 
-    distinct = Words(np.concatenate([words.symbols[words.starts[k]:ends[k]] for k in sample]),
-                     np.concatenate([[0], np.cumsum(ends[sample] - words.starts[sample])])[:-1], np.zeros(1, int), words.starts)
-    tables = [distinct.subsequences(k) for k in landmarks.tolist()]
-    near = np.stack([distinct.decide(t) for t in tables], 1)
+    # One table serves all landmarks in turn: each fills only a few places of it.
+    table = np.zeros(1 << 18, np.float32)
+    near = np.empty((kinds, len(landmarks)), np.float32)
+    own = [distinct.subsequences(k) for k in landmarks.tolist()]
+    for column, (places, weights) in enumerate(own):
+        np.add.at(table, places, weights)
+        near[:, column] = distinct.decide(table)
+        table[places] = 0
     values, vectors = np.linalg.eigh(near[landmarks] + 1e-3 * np.eye(len(landmarks)))
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    features = near @ root
+    features = near @ root.astype(np.float32)
 
     breaks = np.array([0, *np.flatnonzero(np.diff(text)) + 1])  # a text's first word starts a sentence
-    closing = _sentence_ends(texts, words)
     sentence = np.unique(np.concatenate([breaks, np.flatnonzero(closing[:-1]) + 1]))
     owner = text[sentence]
     decision = odds.astype(float)
@@ -165,20 +224,13 @@ def train_toxicity(texts: list[str | None], labels: list[int], share: float = 0.
         best = _argmax(each[witness], np.flatnonzero(np.diff(owner, prepend=-1)))
         positive = witness[best][label[owner[best]]]
         negative = witness[~label[owner]]
-        x = np.concatenate([features[word[positive]], features[word[negative]]])
+        x = np.concatenate([features[word[positive]], features[word[negative]]]).astype(float)
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
         weight, bias = _support_vectors(x, y)
-        decision = features @ weight + bias
-    table = sum(w * t for w, t in zip(root @ weight, tables)).astype(np.float32)
-    worst_word = worst(distinct.decide(table)[word], words.firsts)
-    slope, offset = _calibrate(worst_word, label, share)
-    return ToxicityModel(table, slope, offset)
-
-
-def _numbers(spelled: list[bytes]) -> np.ndarray:
-    """A number for each distinct spelling."""
-    number: dict[bytes, int] = {}
-    return np.array([number.setdefault(s, len(number)) for s in spelled], np.int64)
+        decision = features @ weight.astype(np.float32) + bias
+    for share, (places, weights) in zip(root @ weight, own):
+        np.add.at(table, places, (share * weights).astype(np.float32))
+    return table
 
 
 def _sentence_ends(texts: list[str | None], words: Words) -> np.ndarray:
@@ -212,19 +264,28 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, steps: int = 30, cost: float
     return w[:-1], float(w[-1])
 
 
-def _calibrate(value: np.ndarray, label: np.ndarray, share: float) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through the labels, for the given share of toxic texts."""
-    weight = np.where(label, share / label.mean(), (1 - share) / (1 - label.mean())) / len(label)
-    target = np.where(label, 0.98, 0.02)  # keeps the slope finite where the classes are apart
-    x = np.column_stack([value, np.ones(len(value))])
-    w = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (weight * (p - target)) + 1e-6 * w
-        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-        step = np.linalg.solve(hessian, gradient)
-        w -= step / max(1.0, np.abs(step).max() / 5)
-    return float(w[0]), float(w[1])
+def _calibrate(value: np.ndarray, label: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Points of a rising curve from decisions to chances of label, for the given share of toxic texts.
+
+    Neighbouring texts are pooled until the pools' shares of toxic ones rise (isotonic
+    regression). The curve goes straight from pool to pool and rises slightly within each,
+    so a higher decision gets a higher score.
+    """
+    order = np.argsort(value, kind="stable")
+    weight = np.where(label, share / label.mean(), (1 - share) / (1 - label.mean()))[order]
+    pools: list[list[float]] = []  # weight, toxic weight, lowest and highest decision
+    for w, toxic, v in zip(weight.tolist(), label[order].tolist(), value[order].tolist()):
+        pool = [w, w * toxic, v, v]
+        while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:
+            before = pools.pop()
+            pool = [before[0] + pool[0], before[1] + pool[1], before[2], pool[3]]
+        pools.append(pool)
+    all_, toxic, low, high = np.array(pools).T
+    # A text's weight of doubt in each pool keeps the ends away from 0 and 1.
+    chance = np.maximum.accumulate((toxic + share) / (all_ + 1))
+    at = np.concatenate([[low[0] - 1], np.column_stack([low, high + 1e-6]).ravel(), [high[-1] + 1]])
+    within = np.column_stack([chance * 0.99, chance * 0.99 + 0.01 * np.append(chance[1:], 1.0)]).ravel()
+    return at, np.maximum.accumulate(np.concatenate([[0.0], within, [1.0]]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
