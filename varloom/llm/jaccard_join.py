@@ -6,7 +6,7 @@ they share k more. Each document chooses its own k by what it would cost: a
 longer prefix reads more postings but leaves fewer candidates to verify.
 
 Large groups of near copies would make most pairs. So documents are first
-compared with one hub for each shared shingle; what is already connected by
+compared with one hub for each shared shingle, at first the most typical one; what is already connected by
 verified links needs no further comparison, and the exact join runs only
 between different groups.
 """
@@ -79,7 +79,7 @@ def _prefixes(documents: DataFrame, words: int, num: int, den: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = shared.value
         for batch in slices(batches):
-            sizes, keys, matches, prefixes = [], [], [], []
+            sizes, keys, matches, prefixes, common = [], [], [], [], []
             for shingles in shingle_sets(batch["text"], words):
                 n = len(shingles)
                 level = levels[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
@@ -91,11 +91,14 @@ def _prefixes(documents: DataFrame, words: int, num: int, den: int) -> DataFrame
                 keys.append(np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)]).tobytes())
                 matches.append(int(np.argmin(read + read / asked * VERIFY)) + 1 if n else 0)
                 prefixes.append(shingles[order].view(np.int64))
+                common.append(float(level.mean()) if n else 0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], pa.array(sizes, pa.int32()), pa.array(keys, pa.binary()), pa.array(matches, pa.int32()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc", "size", "key", "matches", "prefix"])
+                 pa.array(common, pa.float32()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc", "size", "key", "matches", "common", "prefix"])
 
-    return documents.select("doc", "text").mapInArrow(run, "doc long, size int, key binary, matches int, prefix array<long>")
+    return documents.select("doc", "text").mapInArrow(
+        run, "doc long, size int, key binary, matches int, common float, prefix array<long>")
 
 
 def _sets(documents: DataFrame, words: int) -> DataFrame:
@@ -144,11 +147,14 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
                 .select("doc", "size", F.posexplode("prefix").alias("place", "shingle"))
                 .select("doc", "shingle", F.greatest(F.lit(0), F.col("place") - F.col("size") + needed(F.col("size"))).cast("byte").alias("extra")))
     often = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    postings = staged(postings.join(often, "shingle").join(filled.select("doc", "size", "matches"), "doc"), "postings")
+    postings = staged(postings.join(often, "shingle").join(filled.select("doc", "size", "matches", "common"), "doc"), "postings")
 
     links, groups, open_postings = None, None, postings.withColumn("group", F.col("doc"))
     for turn in range(HUB_ROUNDS):
-        least = F.struct(F.xxhash64("group", F.lit(turn)).alias("h"), F.xxhash64("doc", F.lit(turn)).alias("k"), "doc", "size", "group")
+        # The first hub is the document whose shingles are the most common ones. In a group of near
+        # copies that is the original or close to it, which all are similar to, unlike one another.
+        first = -F.col("common") if turn == 0 else F.xxhash64("group", F.lit(turn))
+        least = F.struct(first.alias("h"), F.xxhash64("doc", F.lit(turn)).alias("k"), "doc", "size", "group")
         hubs = open_postings.where("extra <= 0").groupBy("shingle").agg(F.min(least).alias("hub"))
         pairs = (open_postings.where("extra <= 0").join(hubs, "shingle").where("group != hub.group")
                  .where((needed(F.col("size")) <= F.col("hub.size")) & (needed(F.col("hub.size")) <= F.col("size")))
