@@ -48,6 +48,19 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath)] if is_folder(spark, path) else []
 
 
+def note_once(spark: SparkSession, path: str) -> bool:
+    """Make an empty file, with its folders; False if it is there already."""
+    hpath, fs = _file(spark, path)
+    return bool(fs.createNewFile(hpath))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder on its file system; the target isn't there yet."""
+    (hsource, fs), (htarget, _) = _file(spark, source), _file(spark, target)
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def name_single_files(spark: SparkSession, parts: str, path: str, column: str) -> list[str]:
     """Move the one file of each folder ``<parts>/<column>=<name>`` to ``<path>/<name>``; the names.
 
@@ -69,7 +82,7 @@ def name_single_files(spark: SparkSession, parts: str, path: str, column: str) -
             raise FileExistsError(f"{path}/{names[-1]} is there already")
         source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(*p)
                           for p in ((f"{parts}/{folder}", found[0]), (path, names[-1])))
-        if not fs.rename(source, target):
+        if not fs.rename(source, target):  # as paths, since folder names hold escaped characters
             raise OSError(f"could not move {source} to {target}")
     return names
 
@@ -139,8 +152,7 @@ class StoredTable:
 
     def note_highest_id(self, spark: SparkSession, highest: int) -> bool:
         """Note the highest id beside the rows; False if just this one is noted already."""
-        hpath, fs = _file(spark, f"{self.write_path}/{HIGHEST_ID}/{highest:020d}")
-        return bool(fs.createNewFile(hpath))
+        return note_once(spark, f"{self.write_path}/{HIGHEST_ID}/{highest:020d}")
 
     def take_ids(self, spark: SparkSession, count: int) -> int:
         """Give out the next ``count`` ids; returns the highest id before them.
