@@ -202,17 +202,20 @@ def _train(sample: Sample, label: np.ndarray, used: np.ndarray, rounds: int) ->
     others = np.argsort(-clean, kind="stable")[:LANDMARKS[1]]
     landmarks = np.unique(np.concatenate([typical, others]))
 
-    # One table serves all landmarks in turn: each fills only a few places of it.
-    table = np.zeros(1 << 18, np.float32)
-    near = np.empty((kinds, len(landmarks)), np.float32)
     own = [distinct.subsequences(k) for k in landmarks.tolist()]
-    for column, (places, weights) in enumerate(own):
-        np.add.at(table, places, weights)
-        near[:, column] = distinct.decide(table)
-        table[places] = 0
-    values, vectors = np.linalg.eigh(near[landmarks] + 1e-3 * np.eye(len(landmarks)))
+    table = np.zeros(1 << 18, np.float32)
+
+    def likeness(numbers: np.ndarray) -> np.ndarray:
+        """Kernel values of words with the landmarks. One table serves all in turn: each fills only a few places of it."""
+        words, near = distinct.only(numbers), np.empty((len(numbers), len(landmarks)))
+        for column, (places, weights) in enumerate(own):
+            table[:] = 0
+            np.add.at(table, places, weights)
+            near[:, column] = words.decide(table)
+        return near
+
+    values, vectors = np.linalg.eigh(likeness(landmarks) + 1e-3 * np.eye(len(landmarks)))
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    features = near @ root.astype(np.float32)
 
     breaks = np.array([0, *np.flatnonzero(np.diff(text)) + 1])  # a text's first word starts a sentence
     sentence = np.unique(np.concatenate([breaks, np.flatnonzero(closing[:-1]) + 1]))
@@ -222,14 +225,14 @@ def _train(sample: Sample, label: np.ndarray, used: np.ndarray, rounds: int) ->
         each = decision[word]
         witness = _argmax(each, sentence)
         best = _argmax(each[witness], np.flatnonzero(np.diff(owner, prepend=-1)))
-        positive = witness[best][label[owner[best]]]
-        negative = witness[~label[owner]]
-        x = np.concatenate([features[word[positive]], features[word[negative]]]).astype(float)
-        y = np.concatenate([np.ones(len(positive)), -np.ones(len(negative))])
-        weight, bias = _support_vectors(x, y)
-        decision = features @ weight.astype(np.float32) + bias
-    for share, (places, weights) in zip(root @ weight, own):
-        np.add.at(table, places, (share * weights).astype(np.float32))
+        toxic, toxic_count = np.unique(word[witness[best][label[owner[best]]]], return_counts=True)
+        clean, clean_count = np.unique(word[witness[~label[owner]]], return_counts=True)
+        weight, bias = _support_vectors(likeness(np.concatenate([toxic, clean])) @ root,
+                                        np.concatenate([toxic_count / toxic_count.sum(), -clean_count / clean_count.sum()]))
+        table[:] = 0
+        for share, (places, weights) in zip(root @ weight, own):
+            np.add.at(table, places, (share * weights).astype(np.float32))
+        decision = distinct.decide(table) + bias
     return table
 
 
@@ -247,9 +250,9 @@ def _argmax(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return order[np.append(firsts[1:], len(values)) - 1]
 
 
-def _support_vectors(x: np.ndarray, y: np.ndarray, steps: int = 30, cost: float = 1e-4) -> tuple[np.ndarray, float]:
-    """A linear machine with squared hinge loss; both classes weigh the same."""
-    share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
+def _support_vectors(x: np.ndarray, share: np.ndarray, steps: int = 30, cost: float = 1e-4) -> tuple[np.ndarray, float]:
+    """A linear machine with squared hinge loss; share is each row's part of its class, below 0 for the clean one."""
+    y, share = np.sign(share), np.abs(share) / 2
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     ridge = np.full(len(w), cost)
