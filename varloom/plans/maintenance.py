@@ -9,7 +9,7 @@ table in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators.maintenance import (apply_minor_allele_updates, carry_annotations, diff_releases,
@@ -39,14 +39,14 @@ def variant_store(tables_dir: str, work_dir: str) -> StoredTable:
 def write_table_version(table: DataFrame, path: str) -> None:
     """Write a changed variant table to a new location, laid out as appends are, so that it can be appended to.
 
-    The highest id is noted with the rows, counted while they are written.
+    The highest id is noted beside the rows.
     """
     spark = table.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"{path} is there already")
-    store, highest = variant_table([], path), Observation()
-    store.append(table.observe(highest, F.max("variant_id").alias("id")))
-    store.note_highest_id(spark, highest.get.get("id") or 0)
+    store = variant_table([], path)
+    store.append(table)
+    store.note_highest_id(spark, store.highest_id(spark))
 
 
 def read_table_version(spark: SparkSession, path: str) -> DataFrame:
