@@ -222,6 +222,32 @@ def test_every_copy_of_a_shared_passage_has_a_row(spark):
     assert len(words) >= 350
 
 
+def test_copies_just_too_different_from_their_original_link_like_all_pairs(spark):
+    """A large group of near copies, most of which differ a little too much from the original and from one another."""
+    random_ = random.Random(8)
+    base = prose(70, 120).split()
+
+    def changed(words, n):
+        words = list(words)
+        for k in sorted(random_.sample(range(len(words)), n), reverse=True):
+            words[k:k + 1] = random_.choice([[], [f"new{random_.randrange(40)}"], [words[k], "more"]])
+        return words
+
+    copies = [changed(base, random_.choice([1, 2, 4, 5, 6])) for _ in range(150)]
+    copies += [changed(c, random_.choice([0, 1, 2])) for c in copies[:60]]
+    texts = [" ".join(w) for w in [base, *copies]] + [prose(k, 60) for k in range(20)]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    first = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and first[a] != first[b]:
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    assert len(set(first)) > 60 and len(set(first)) < 200
+    found = {r["doc_id"]: r["component_id"] for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(first))
+
+
 def test_benchmark_passages_survive_edits_and_layout(spark):
     item = prose(11, 30)
     bench = spark.createDataFrame([("a", item), ("b", prose(12, 30)), ("c", "short")], "item_id string, text string")

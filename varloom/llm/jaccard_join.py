@@ -6,9 +6,11 @@ they share k more. Each document chooses its own k by what it would cost: a
 longer prefix reads more postings but leaves fewer candidates to verify.
 
 Large groups of near copies would make most pairs. So documents are first
-compared with one hub for each shared shingle, at first the most typical one; what is already connected by
-verified links needs no further comparison, and the exact join runs only
-between different groups.
+compared with one hub for each shared shingle, the most typical document that
+has it; what verified links connect needs no further comparison. Copies that
+differ a little too much from their hub to link with it form a family. Within
+a family, documents are joined on what sets them apart from the hub, which
+only true partners share. The join on shared shingles runs between families.
 """
 
 from __future__ import annotations
@@ -35,9 +37,6 @@ MATCHES, VERIFY = 8, 50
 #: Ids of compared documents fall into this many slots, so that a table of bounded size keeps most other texts out of the shuffle.
 SLOTS = 1 << 20
 
-#: Rounds of comparisons with hubs before the exact join.
-HUB_ROUNDS = 2
-
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text."""
@@ -111,17 +110,47 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc", "text").mapInArrow(run, "doc long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, words: int, num: int, den: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough; sets are built only for the documents in them."""
-    pairs = staged(pairs, "pairs")
+def _compared_sets(pairs: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """The whole shingle sets of the documents in the pairs (a, b), and of no others."""
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     slot = F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).alias("slot")
     near = documents.select("*", slot).join(F.broadcast(compared.select(slot).distinct()), "slot", "left_semi")
-    sets = staged(_sets(near.join(compared, "doc", "left_semi"), words), "sets")
+    return staged(_sets(near.join(compared, "doc", "left_semi"), words), "sets")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their sets x and y."""
     left = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
-    both = left.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
+    return left.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with how many shingles they share and how many they have together."""
     common = F.size(F.array_intersect("x", "y")).cast("long")
-    return both.where(common * den >= (F.size("x") + F.size("y") - common) * num).select("a", "b")
+    return _with_sets(pairs, sets).select(*pairs.columns, common.alias("shared"), (F.size("x") + F.size("y") - common).alias("all"))
+
+
+def _family_pairs(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs (a, b) of different groups within a family that may link, found by what sets each apart from the hub.
+
+    members has doc, hub, group and open: whether the document's group is not
+    the hub's. An open document differs from the hub by more than a link
+    allows. If another one links with it, more than half of what sets that one
+    apart (less or more by the difference in size) must therefore be common to
+    both. So a prefix of the differences meets every partner. Shingles that the
+    hub lacks come first in it: even in a large family few documents share them.
+    """
+    differences = _with_sets(members.withColumnsRenamed({"doc": "a", "hub": "b"}), sets).select(
+        F.col("a").alias("doc"), F.col("b").alias("hub"), "group", "open", F.size("x").alias("size"), F.size("y").alias("hub_size"),
+        F.concat(F.sort_array(F.array_except("x", "y")), F.sort_array(F.array_except("y", "x"))).alias("apart"))
+    least = F.floor((F.size("apart") * (den + num) + (F.col("hub_size") - F.col("size")) * (den - num)) / F.lit(2 * (den + num))) + 1
+    entries = staged(differences.select("doc", "hub", "group", "open", "size", (F.size("apart") - least).alias("last"), F.posexplode("apart").alias("place", "shingle"))
+                     .withColumn("inside", F.col("place") <= F.col("last")).where("open or inside").drop("place", "last"), "differences")
+    r, s = entries.where("inside").alias("r"), entries.where("open").alias("s")
+    return (r.join(s, (F.col("r.hub") == F.col("s.hub")) & (F.col("r.shingle") == F.col("s.shingle")) & (F.col("r.group") != F.col("s.group"))
+                   & (F.col("r.size") * num <= F.col("s.size") * den) & (F.col("s.size") * num <= F.col("r.size") * den)
+                   & (~F.col("r.open") | (F.col("s.inside") & (F.col("r.doc") < F.col("s.doc")))))
+            .select(F.col("r.doc").alias("a"), F.col("s.doc").alias("b")).distinct())
 
 
 def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int = 100, id_column: str = "doc_id",
@@ -149,39 +178,42 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
     often = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     postings = staged(postings.join(often, "shingle").join(filled.select("doc", "size", "matches", "common"), "doc"), "postings")
 
-    links, groups, open_postings = None, None, postings.withColumn("group", F.col("doc"))
-    for turn in range(HUB_ROUNDS):
-        # The first hub is the document whose shingles are the most common ones. In a group of near
-        # copies that is the original or close to it, which all are similar to, unlike one another.
-        first = -F.col("common") if turn == 0 else F.xxhash64("group", F.lit(turn))
-        least = F.struct(first.alias("h"), F.xxhash64("doc", F.lit(turn)).alias("k"), "doc", "size", "group")
-        hubs = open_postings.where("extra <= 0").groupBy("shingle").agg(F.min(least).alias("hub"))
-        pairs = (open_postings.where("extra <= 0").join(hubs, "shingle").where("group != hub.group")
-                 .where((needed(F.col("size")) <= F.col("hub.size")) & (needed(F.col("hub.size")) <= F.col("size")))
-                 .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b")).distinct())
-        found = staged(_verified(pairs, documents, words, num, den), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = staged(connected_components(links), "groups")
-        open_postings = _between_groups(postings, groups)
-
-    open_postings = staged(open_postings, "postings")
+    # A shingle's hub is the document whose shingles are the most common ones. In a group of near
+    # copies that is the original or close to it, which all are similar to, unlike one another.
+    typical = F.struct((-F.col("common")).alias("rank"), F.xxhash64("doc").alias("tie"), "doc", "size")
+    short = postings.where("extra <= 0")
+    pairs = (short.join(short.groupBy("shingle").agg(F.min(typical).alias("hub")), "shingle").where("doc != hub.doc")
+             .where((needed(F.col("size")) <= F.col("hub.size")) & (needed(F.col("hub.size")) <= F.col("size")))
+             .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"), "hub.rank", "hub.tie").distinct())
+    pairs = staged(pairs, "pairs")
+    sets = _compared_sets(pairs, documents, words)
+    compared = staged(_overlaps(pairs, sets), "compared")
+    links = compared.where(F.col("shared") * den >= F.col("all") * num).select("a", "b")
+    groups = staged(connected_components(links), "groups").select(F.col("node").alias("doc"), F.col("component").alias("group"))
+
+    # A family is a hub with the documents that share at least half of all shingles with it.
+    members = compared.where("2 * shared >= all").groupBy(F.col("a").alias("doc")).agg(F.min(F.struct("rank", "tie", "b"))["b"].alias("hub"))
+    known = members.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    known = known.join(groups.withColumnsRenamed({"doc": "hub", "group": "hub_group"}), "hub", "left")
+    known = staged(known.withColumn("open", F.col("group") != F.coalesce("hub_group", "hub")).drop("hub_group"), "families")
+    within = _family_pairs(known.join(known.where("open").select("hub").distinct(), "hub", "left_semi"), sets, num, den)
+
+    postings = postings.join(groups, "doc", "left").join(known.select("doc", "hub"), "doc", "left")
+    postings = postings.withColumns({"group": F.coalesce("group", "doc"), "family": F.coalesce("hub", "doc")}).drop("hub")
+    mixed = (postings.groupBy("shingle").agg(*[f(c).alias(f"{n}_{c}") for c in ("group", "family") for n, f in (("low", F.min), ("high", F.max))])
+             .where("low_group != high_group and low_family != high_family"))
+    open_postings = staged(postings.join(mixed.select("shingle"), "shingle"), "postings")
     r, s = open_postings.alias("r"), open_postings.alias("s")
     later = (F.col("s.size") < F.col("r.size")) | ((F.col("s.size") == F.col("r.size")) & (F.col("s.doc") < F.col("r.doc")))
-    pairs = (r.join(s, F.col("r.shingle") == F.col("s.shingle"))
-             .where((F.col("r.group") != F.col("s.group")) & later & (needed(F.col("r.size")) <= F.col("s.size"))
-                    & (F.col("r.extra") < F.col("r.matches")) & (F.col("s.extra") < F.col("r.matches")))
-             .groupBy(F.col("r.doc").alias("a"), F.col("s.doc").alias("b")).agg(F.count("*").alias("n"), F.first("r.matches").alias("least"))
-             .where("n >= least").select("a", "b"))
-    groups = connected_components(links.unionByName(_verified(pairs, documents, words, num, den)))
+    between = (r.join(s, (F.col("r.shingle") == F.col("s.shingle")) & (F.col("r.group") != F.col("s.group")) & (F.col("r.family") != F.col("s.family"))
+                      & later & (needed(F.col("r.size")) <= F.col("s.size"))
+                      & (F.col("r.extra") < F.col("r.matches")) & (F.col("s.extra") < F.col("r.matches")))
+               .groupBy(F.col("r.doc").alias("a"), F.col("s.doc").alias("b")).agg(F.count("*").alias("n"), F.first("r.matches").alias("least"))
+               .where("n >= least").select("a", "b"))
+    pairs = staged(within.unionByName(between), "pairs")
+    found = _overlaps(pairs, _compared_sets(pairs, documents, words)).where(F.col("shared") * den >= F.col("all") * num)
+    groups = connected_components(links.unionByName(found.select("a", "b")))
     members = prefixes.select("doc", "size", "key").join(same, "key", "left")
     return (members.join(groups, members["first"] == groups["node"], "left")
             .select(F.col("doc").alias(id_column), F.col("size").cast("long").alias("n_shingles"),
                     F.coalesce("component", "first", "doc").alias("component_id")))
-
-
-def _between_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings of shingles that documents of different groups share, with each document's group."""
-    known = postings.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left")
-    known = known.withColumn("group", F.coalesce("component", "doc")).drop("component")
-    mixed = known.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    return known.join(mixed.select("shingle"), "shingle")
