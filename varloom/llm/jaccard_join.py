@@ -6,8 +6,8 @@ they share k more. Each document chooses its own k by what it would cost: a
 longer prefix reads more postings but leaves fewer candidates to verify.
 
 Large groups of near copies would make most pairs. So documents are first
-compared with one hub for each shared shingle, the most typical document that
-has it; what verified links connect needs no further comparison. Copies that
+compared with one hub, the most typical document that shares a shingle of their
+prefix; what verified links connect needs no further comparison. Copies that
 differ a little too much from their hub to link with it form a family. Within
 a family, documents are joined on what sets them apart from the hub, which
 only true partners share. The join on shared shingles runs between families.
@@ -180,19 +180,19 @@ def similar_groups(documents: DataFrame, words: int = 5, num: int = 80, den: int
 
     # A shingle's hub is the document whose shingles are the most common ones. In a group of near
     # copies that is the original or close to it, which all are similar to, unlike one another.
+    # Of the hubs of its shingles, each document is compared with the most typical one.
     typical = F.struct((-F.col("common")).alias("rank"), F.xxhash64("doc").alias("tie"), "doc", "size")
-    short = postings.where("extra <= 0")
-    pairs = (short.join(short.groupBy("shingle").agg(F.min(typical).alias("hub")), "shingle").where("doc != hub.doc")
+    pairs = (postings.join(postings.groupBy("shingle").agg(F.min(typical).alias("hub")), "shingle").where("doc != hub.doc")
              .where((needed(F.col("size")) <= F.col("hub.size")) & (needed(F.col("hub.size")) <= F.col("size")))
-             .select(F.col("doc").alias("a"), F.col("hub.doc").alias("b"), "hub.rank", "hub.tie").distinct())
+             .groupBy(F.col("doc").alias("a")).agg(F.min("hub")["doc"].alias("b")))
     pairs = staged(pairs, "pairs")
     sets = _compared_sets(pairs, documents, words)
     compared = staged(_overlaps(pairs, sets), "compared")
     links = compared.where(F.col("shared") * den >= F.col("all") * num).select("a", "b")
     groups = staged(connected_components(links), "groups").select(F.col("node").alias("doc"), F.col("component").alias("group"))
 
-    # A family is a hub with the documents that share at least half of all shingles with it.
-    members = compared.where("2 * shared >= all").groupBy(F.col("a").alias("doc")).agg(F.min(F.struct("rank", "tie", "b"))["b"].alias("hub"))
+    # A family is a hub with the documents that share at least a quarter of all shingles with it.
+    members = compared.where("4 * shared >= all").select(F.col("a").alias("doc"), F.col("b").alias("hub"))
     known = members.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
     known = known.join(groups.withColumnsRenamed({"doc": "hub", "group": "hub_group"}), "hub", "left")
     known = staged(known.withColumn("open", F.col("group") != F.coalesce("hub_group", "hub")).drop("hub_group"), "families")
