@@ -198,6 +198,15 @@ def test_shared_passages_of_common_lines_meet_their_partner(spark):
     assert all(covered(rows, k, 20, 80) for k in range(len(texts)))
 
 
+def test_shared_passages_meet_their_partner_beyond_documents_that_share_less(spark):
+    random_ = random.Random(4)
+    passages = [numbers(random_, 50) for _ in range(20)]
+    nearly = [part for p in passages for part in (p[:47], p[3:])]
+    texts = [" ".join(numbers(random_, 20) + p + numbers(random_, 20)) for p in nearly + passages + passages + nearly]
+    rows = shared_passages(documents(spark, texts)).collect()
+    assert all(covered(rows, k, 20, 70, 1) for k in range(40, 80))
+
+
 def test_shared_passages_with_a_fifth_of_the_words_changed(spark):
     random_ = random.Random(2)
     texts = []
