@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from oracle import normalized
+from varloom.operators.tables import new_variant_numbers, rows_numbered
 from varloom.plans import load as L
 from varloom.plans import tracks as T
 from varloom.plans.records import clinical_significance_text
@@ -99,3 +100,23 @@ def test_empty_inputs_give_empty_results(spark, sf_small, scratch):
     assert T.gff3_files(spark, empty).collect() == []
     assert stream_load_variants(spark, empty).collect() == []
     assert L.load_variants(spark, empty).collect() == []
+
+
+def test_new_rows_are_chosen_by_number(spark, scratch):
+    """Keys and numbers are compared instead of whole rows, whether few or most of the rows are new."""
+    key = ["'1' chromosome", "cast(id % 50 as int) position", "'rs1' snp_name", "'s' source", "17 map_key", "if(id % 7 = 0, null, 'A') allele"]
+    rows = spark.range(200).selectExpr(*key, "'1' file_chr", "id rec_ord", "1 locus_ord", "1 allele_ord", "id + 1 _number", "'long text' more")
+    for name, end in (("all", 200), ("first", 50)):
+        rows.where(f"rec_ord < {end}").write.parquet(f"{scratch}/{name}")
+        staged_rows = spark.read.parquet(f"{scratch}/{name}")
+        for stored in (0, 45):
+            chosen = new_variant_numbers(staged_rows, spark.range(stored).selectExpr(*key), "s", 17)
+            assert "more" not in chosen._jdf.queryExecution().sparkPlan().toString()
+            chosen.write.parquet(f"{scratch}/{name}{stored}")
+            found = rows_numbered(staged_rows, spark.read.parquet(f"{scratch}/{name}{stored}"), end)
+            known, want = {k for k in range(stored) if k % 7}, []
+            for k in range(end):
+                if k % 7 == 0 or k % 50 not in known:
+                    want.append(k)
+                    known |= {k % 50} if k % 7 else set()
+            assert sorted(r["rec_ord"] for r in found.collect()) == want
