@@ -21,7 +21,7 @@ from varloom.sources.files import select_load_records
 from varloom.sources.genome import store_genome, stored_genome
 from varloom.sources.store import LoadTables, variant_table
 from varloom.sources.tables import read_table, table_path
-from varloom.sources.xml import read_variant_xml
+from varloom.sources.xml import damaged_files, read_variant_xml
 
 
 @pytest.fixture()
@@ -77,6 +77,12 @@ def test_a_damaged_file_stops_the_run_before_anything_is_stored(spark, scratch,
     assert not os.path.exists(f"{scratch}/tables") and not os.path.exists(f"{scratch}/tracks1")
 
 
+def test_looking_for_damage_sorts_no_tags(spark, scratch):
+    variants, _ = write_release(f"{scratch}/release")
+    found = damaged_files(spark, [variants], "Rs")
+    assert "Sort" not in found._jdf.queryExecution().sparkPlan().toString() and found.collect() == []
+
+
 def test_a_release_without_genotypes_or_line_breaks(spark, scratch):
     os.makedirs(f"{scratch}/release")
     with gzip.open(f"{scratch}/release/ds_ch1.xml.gz", "wt") as out:
