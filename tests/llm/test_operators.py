@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from varloom.llm import passages
 from varloom.llm.bpe import WordBpe, decode_documents, encode_documents
 from varloom.llm.components import connected_components
 from varloom.llm.decontamination import align, find_benchmark_passages
@@ -24,6 +25,7 @@ from varloom.llm.passages import shared_passages
 from varloom.llm.quality import score_quality, train_quality
 from varloom.llm.queries import tokenizer_file
 from varloom.llm.secret_scan import BASE_RULES, Rule, find_secrets, redact_secrets, trigram_query
+from varloom.llm.text import staged_parts
 from varloom.llm.token_counts import LongestMatch, byte_letters, count_tokens, read_pieces
 from varloom.llm.toxicity import score_toxicity, train_toxicity
 from varloom.llm.vector_index import nearest_neighbours
@@ -220,6 +222,25 @@ def test_shared_passages_with_a_fifth_of_the_words_changed(spark):
     assert all(covered(rows, k, 30, 130, 0.6) for k in range(len(texts)))
 
 
+@pytest.mark.parametrize("operator, module, step", [(shared_passages, passages, "seeds"), (shared_passages, passages, "matches")])
+def test_large_shuffles_are_made_in_parts(spark, monkeypatch, operator, module, step):
+    """No part has most of a step's rows, so the disk holds only a share of its shuffle files at a time."""
+    random_, made = random.Random(5), []
+    lines = [numbers(random_, 60) for _ in range(30)]
+    texts = [" ".join(sum(random_.sample(lines, 3), [])) for _ in range(60)]
+    texts += [t + " more" for t in texts]
+
+    def noted(parts, name, *path):
+        parts = list(parts)
+        made.append((name, [p.count() for p in parts]))
+        return staged_parts(parts, name, *path)
+
+    monkeypatch.setattr(module, "staged_parts", noted)
+    operator(documents(spark, texts)).collect()
+    counts = next(counts for name, counts in made if name == step and len(counts) > 1)
+    assert sum(counts) > 50 and max(counts) < 0.6 * sum(counts)
+
+
 def test_every_copy_of_a_shared_passage_has_a_row(spark):
     random_ = random.Random(3)
     passage = numbers(random_, 55)
