@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from varloom.llm import passages
+from varloom.llm import jaccard_join, passages
 from varloom.llm.bpe import WordBpe, decode_documents, encode_documents
 from varloom.llm.components import connected_components
 from varloom.llm.decontamination import align, find_benchmark_passages
@@ -222,7 +222,8 @@ def test_shared_passages_with_a_fifth_of_the_words_changed(spark):
     assert all(covered(rows, k, 30, 130, 0.6) for k in range(len(texts)))
 
 
-@pytest.mark.parametrize("operator, module, step", [(shared_passages, passages, "seeds"), (shared_passages, passages, "matches")])
+@pytest.mark.parametrize("operator, module, step", [(shared_passages, passages, "seeds"), (shared_passages, passages, "matches"),
+                                                    (similar_groups, jaccard_join, "postings"), (similar_groups, jaccard_join, "compared")])
 def test_large_shuffles_are_made_in_parts(spark, monkeypatch, operator, module, step):
     """No part has most of a step's rows, so the disk holds only a share of its shuffle files at a time."""
     random_, made = random.Random(5), []
