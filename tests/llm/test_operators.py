@@ -233,12 +233,13 @@ def test_large_shuffles_are_made_in_parts(spark, monkeypatch, operator, module,
 
     def noted(parts, name, *path):
         parts = list(parts)
-        made.append((name, [p.count() for p in parts]))
+        if name == step and len(parts) > 1 and not made:
+            made.append([p.count() for p in parts])
         return staged_parts(parts, name, *path)
 
     monkeypatch.setattr(module, "staged_parts", noted)
     operator(documents(spark, texts)).collect()
-    counts = next(counts for name, counts in made if name == step and len(counts) > 1)
+    counts, = made
     assert sum(counts) > 50 and max(counts) < 0.6 * sum(counts)
 
 
