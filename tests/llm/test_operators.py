@@ -29,6 +29,7 @@ from varloom.llm.text import staged_parts
 from varloom.llm.token_counts import LongestMatch, byte_letters, count_tokens, read_pieces
 from varloom.llm.toxicity import score_toxicity, train_toxicity
 from varloom.llm.vector_index import nearest_neighbours
+from varloom.session import checkpoint_root
 
 WORDS = ["stone", "river", "cloud", "maple", "quiet", "amber", "field", "north", "glass", "ember", "tidal", "oaken"]
 ODD = [None, "", "   ", "x", "A", "é日本🎉\x00\x1c z", "same text twice", "same text twice", "word " * 30_000, "q" * 50_000]
@@ -167,6 +168,17 @@ def test_similar_groups_equal_all_pairs(spark, words, num, den):
     assert [(r["n_shingles"], r["component_id"]) for r in sorted(rows, key=lambda r: r["doc_id"])] == brute_groups(texts, words, num, den)
 
 
+def test_similar_groups_keep_no_sets_or_prefixes_on_disk(spark):
+    """Whole sets take more room than the texts, so they are made where they are compared and not stored."""
+    def kept() -> set[str]:
+        folder = f"{checkpoint_root(spark).removeprefix('file:')}/varloom"
+        return {f for f in (os.listdir(folder) if os.path.exists(folder) else ()) if f.startswith(("sets-", "prefixes-"))}
+
+    before, copies = kept(), [prose(k // 3, 60) + f" copy {k}" for k in range(30)]
+    assert len({r["component_id"] for r in similar_groups(documents(spark, copies)).collect()}) == 10
+    assert kept() == before
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select((F.col("id") * 7 % 41).alias("a"), ((F.col("id") + 1) * 7 % 41).alias("b"))
     assert {r["component"] for r in connected_components(links).collect()} == {0}
