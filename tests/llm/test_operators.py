@@ -255,6 +255,24 @@ def test_large_shuffles_are_made_in_parts(spark, monkeypatch, operator, module,
     assert sum(counts) > 50 and max(counts) < 0.6 * sum(counts)
 
 
+def test_words_are_compared_only_where_a_passage_may_be(spark, monkeypatch):
+    """Documents that share a common phrase alone are linked by it, but their words aren't aligned."""
+    random_, made = random.Random(6), {}
+    phrases, passage = [numbers(random_, 12) for _ in range(8)], numbers(random_, 60)
+    texts = [" ".join(numbers(random_, 50) + phrases[k % 8] + numbers(random_, 50)) for k in range(80)]
+    texts += [" ".join(numbers(random_, 20) + passage + numbers(random_, 20)) for _ in range(2)]
+
+    def noted(parts, name, *path):
+        rows = staged_parts(parts, name, *path)
+        made.setdefault(name, rows.count())
+        return rows
+
+    monkeypatch.setattr(passages, "staged_parts", noted)
+    rows = shared_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in rows} == {(80, 81), (81, 80)}
+    assert made["links"] > 80 and made["hopeful"] == 2
+
+
 def test_every_copy_of_a_shared_passage_has_a_row(spark):
     random_ = random.Random(3)
     passage = numbers(random_, 55)
