@@ -25,7 +25,7 @@ from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
 from varloom.sources.positions import read_position_file, write_position_file
-from varloom.sources.tables import VARIANT_KEY, read_table, table_path
+from varloom.sources.tables import GENOTYPE_RECORD_DDL, RS_RECORD_DDL, VARIANT_KEY, read_table, table_path
 from varloom.sources.xml import read_variant_xml
 from varloom.streaming.load import stream_load_variants
 
@@ -355,3 +355,21 @@ def test_malformed_release_fails_loudly(spark, scratch):
                   '<Rs rsId="3"/></ExchangeSet>')
     with pytest.raises(Exception):
         read_variant_xml(spark, path).collect()
+
+
+def test_track_loci_are_computed_once_and_only_needed_columns_are_numbered(spark, sf_small):
+    features = tracks.features(spark, sf_small)
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("_asnFrom") == 1
+    assert not {"types", "own_types", "own_reading_frame", "locus_ord"} & set(features.columns)
+
+
+def test_assembly_elements_without_usable_loci_have_no_features(spark):
+    def element(maps):
+        return {"_groupLabel": "Rnor_6.0", "Component": [{"_chromosome": "1", "_start": "5", "MapLoc": maps}]}
+
+    elements = [None, [], [{"_groupLabel": "Rnor_6.0"}], [element(None)], [element([{"_asnFrom": "x"}])],
+                [element([]), element([{"_asnFrom": "1"}, {"_asnFrom": "1"}, {"_asnFrom": None}])]]
+    rows = [{"file_name": "ds_ch1.xml.gz", "rec_ord": n, "_rsId": str(n), "Assembly": a} for n, a in enumerate(elements)]
+    genotypes = spark.createDataFrame([], GENOTYPE_RECORD_DDL)
+    got = tracks.track_features(spark.createDataFrame(rows, RS_RECORD_DDL), genotypes).collect()
+    assert [(r.rec_ord, r.asm_ord, r.position, r.type_ord, r.hit_class) for r in got] == [(5, 2, 7, 0, "dbSNP_uniqueInContig")]

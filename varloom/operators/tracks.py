Tracks: compute feature loci once and number only needed columns

Symptom: build_tracks_any_assembly shuffled 260 MB for 0.05 GB of input and spent most of its time in the scan of the records.
Evidence: Numbering moved four columns that no track line uses, two of them lists. The optimized plan held the loci expression six times, as Spark had derived a filter on the list's size from the explode and pushed it below the projections.
Fix: These columns are dropped before numbering. The explode is the outer form with a null filter, as in the load, so no such filter is derived.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1401 -> 975 s, shuffle 2.61 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 260 -> 294 MB; at 6 GB of input CPU 5269 -> 3549 s, shuffle 15.77 -> 12.75 GB, spill 0.40 -> 0.20 GB, read 2.46 -> 2.46 GB, longest task 81 -> 38 s, peak JVM execution memory of a task 940 -> 1141 MB; with hot keys, at 1 GB of input CPU 1312 -> 934 s, shuffle 2.61 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 260 -> 294 MB.

@@ -121,9 +121,13 @@ def feature_loci(records: DataFrame, labels=DEFAULT_LABELS, per_locus_types: boo
         (F.lit(False) if per_locus_types else (has_stats | F.col("validated").isNotNull())).alias("_shared"),
     )
     last = F.try_element_at(F.col("_loci"), F.lit(-1))
+    # The outer form plus a null filter keeps the optimizer from inferring a
+    # size(_loci) > 0 filter below the projections, which would compute the
+    # loci several times more.
     out = elements.select(
         "*", hit_class(F.size("_loci"), prefix).alias("hit_class"),
-        last.alias("_last"), F.posexplode("_loci").alias("_locus_pos", "_locus"))
+        last.alias("_last"), F.posexplode_outer("_loci").alias("_locus_pos", "_locus")).filter(
+        F.col("_locus_pos").isNotNull())
     return out.select(
         "rec_ord", "file_chr", "_rsId", "asm_ord", "label",
         (F.col("_locus_pos") + 1).cast("int").alias("locus_ord"),

@@ -28,6 +28,8 @@ from varloom.sources.store import file_names
 from varloom.sources.tables import read_table
 
 FEATURE_KEY = ["rec_ord", "asm_ord", "chromosome", "position"]
+# Columns of a locus that its feature rows don't need, so that numbering doesn't move them.
+LOCUS_ONLY = ["locus_ord", "own_types", "own_reading_frame", "types"]
 
 
 def track_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def track_features(records: DataFrame, genotypes: DataFrame, populations: DataFr
     loci = collapse_loci(tracked, labels, per_locus_types)
     names = population_names(populations) if populations is not None else None
     # Joined on the narrow locus rows, so whole nested records are never shuffled.
-    return type_rows(with_strains(loci, variant_populations(genotypes), names))
+    rows = type_rows(with_strains(loci, variant_populations(genotypes), names))
+    return rows.drop(*LOCUS_ONLY)
 
 
 def track_lines(records: DataFrame, genotypes: DataFrame, populations: DataFrame | None = None,
