@@ -17,10 +17,10 @@ from varloom.functions.alleles import complement, observed_alleles, to_plus_stra
 from varloom.functions.gff3 import gff3_line
 from varloom.functions.lists import truncate_list_text
 from varloom.functions.text import is_double, is_int
-from varloom.operators.maintenance import _rounded, apply_minor_allele_updates, carry_annotations, diff_releases
+from varloom.operators.maintenance import MAF_KEY, _rounded, apply_minor_allele_updates, carry_annotations, diff_releases
 from varloom.operators.lists import with_last_per_key
 from varloom.operators.numbering import number_rows
-from varloom.operators.tables import absent_from, first_per_key
+from varloom.operators.tables import absent_from, first_per_key, split_by_key
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
 from varloom.plans import load, quality, records, tracks
@@ -373,3 +373,24 @@ def test_assembly_elements_without_usable_loci_have_no_features(spark):
     genotypes = spark.createDataFrame([], GENOTYPE_RECORD_DDL)
     got = tracks.track_features(spark.createDataFrame(rows, RS_RECORD_DDL), genotypes).collect()
     assert [(r.rec_ord, r.asm_ord, r.position, r.type_ord, r.hit_class) for r in got] == [(5, 2, 7, 0, "dbSNP_uniqueInContig")]
+
+
+def test_minor_allele_updates_join_only_rows_that_may_have_one(spark):
+    # Every tenth place has updates; some rows and updates are repeated or lack a part of the key.
+    key = ["17 map_key", "'s' source", "if(id % 7 = 0, null, concat('rs', id)) snp_name", "'1' chromosome", "cast(id as int) position"]
+    rows = spark.range(2000).union(spark.range(30)).selectExpr(*key, "id variant_id", "if(id % 2 = 0, null, 'T') maf_allele")
+    updates = spark.range(0, 4000, 10).selectExpr(*key, "id ord", "'a' maf_allele").union(
+        spark.range(0, 4000, 20).selectExpr(*key, "id + 1 ord", "'G' maf_allele")).union(
+        spark.range(0, 4000, 10).selectExpr(*key, "id + 2 ord", "cast(null as string)"))
+    named, others = split_by_key(rows, updates, MAF_KEY)
+    assert named.count() < 250 and named.unionByName(others).exceptAll(rows).count() == 0
+    changed = apply_minor_allele_updates(rows, updates)
+    assert "Union" in changed._jdf.queryExecution().optimizedPlan().toString()
+
+    def allele(n):
+        if n % 10 == 0 and n % 7:
+            return "G" if n % 20 == 0 else "a"
+        return "T" if n % 2 else None
+
+    assert sorted((r.variant_id, str(r.maf_allele)) for r in changed.collect()) == sorted(
+        (n, str(allele(n))) for n in [*range(2000), *range(30)])

Minor-allele updates: join only rows that may have an update

Symptom: update_minor_allele wrote 173 MB and read 264 MB of shuffle for 0.02 GB of input.
Evidence: The join with the updates moved every row of the variant table with all columns. The write then moved them again, after its sampling pass had read the join a second time. About one row in twelve has an update.
Fix: Rows whose key can't be among the updates are told apart by the bitmap of bounded size that loads use, and stay where they are. Only the others are joined.
Effect: at 1 GB of input CPU 433 -> 422 s, shuffle 1.64 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.78 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 503 MB; at 6 GB of input CPU 1416 -> 1212 s, shuffle 9.89 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 4.67 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 447 -> 424 s, shuffle 1.64 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.78 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 403 -> 503 MB.

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.operators.tables import split_by_key
 from varloom.sources.tables import VARIANT_COLUMNS, VARIANT_NAMES
 
 # The annotation columns that up-conversion copies from donor to target rows.
@@ -90,13 +91,13 @@ def apply_minor_allele_updates(table: DataFrame, updates: DataFrame) -> DataFram
     Per (map_key, source, snp_name, chromosome, position) the update with the
     highest ``ord`` wins; rows without a matching update keep their value.
     """
-    latest = (
-        updates.filter(F.col("maf_allele").isNotNull())
-        .groupBy(*MAF_KEY).agg(F.max_by("maf_allele", "ord").alias("_new_maf"))
-    )
-    joined = table.join(latest, MAF_KEY, "left")
-    return joined.withColumn("maf_allele", F.coalesce(F.col("_new_maf"), F.col("maf_allele"))).select(
-        *table.columns)
+    given = updates.filter(F.col("maf_allele").isNotNull())
+    latest = given.groupBy(*MAF_KEY).agg(F.max_by("maf_allele", "ord").alias("_new_maf"))
+    # Most rows have no update: they stay where they are and only the others are joined.
+    named, others = split_by_key(table, given, MAF_KEY)
+    joined = named.join(latest, MAF_KEY, "left")
+    changed = joined.withColumn("maf_allele", F.coalesce(F.col("_new_maf"), F.col("maf_allele")))
+    return changed.select(*table.columns).unionByName(others)
 
 
 def _rounded(c: Column, digits: int) -> Column:

@@ -77,6 +77,16 @@ def possibly_in(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame
     return _marked(stored, rows, key).where("_f_hit").drop("_f_hit")
 
 
+def split_by_key(rows: DataFrame, others: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of ``others`` (all that are, and few more), and all other rows.
+
+    So a change to some rows shuffles about as many as it changes. Key columns have the
+    same types on both sides.
+    """
+    marked = _marked(rows, others, key)
+    return marked.where("_f_hit").drop("_f_hit"), marked.where("not _f_hit").drop("_f_hit")
+
+
 def new_variant_numbers(candidates: DataFrame, stored: DataFrame, source: str, map_key: int,
                         order_by: list[str] = LOAD_ORDER, number: str = "_number") -> DataFrame:
     """Numbers of the candidates that a guarded append stores: the first for each key that isn't stored yet.
