@@ -19,7 +19,7 @@ from varloom.functions.lists import truncate_list_text
 from varloom.functions.text import is_double, is_int
 from varloom.operators.maintenance import MAF_KEY, _rounded, apply_minor_allele_updates, carry_annotations, diff_releases
 from varloom.operators.lists import with_last_per_key
-from varloom.operators.numbering import number_rows
+from varloom.operators.numbering import number_rows, number_staged
 from varloom.operators.tables import absent_from, first_per_key, split_by_key
 from varloom.operators.records import with_frequency, with_heterozygosity
 from varloom.operators.tracks import last_reading_frame, own_types, top_validation, validation_values
@@ -357,6 +357,16 @@ def test_malformed_release_fails_loudly(spark, scratch):
         read_variant_xml(spark, path).collect()
 
 
+def test_reading_numbered_rows_counts_none_of_them_again(spark, scratch):
+    rows = spark.range(1000, numPartitions=7).where("id % 10 < 4 and id > 300").select("id", F.when(F.col("id") % 3 > 0, "x").alias("text"))
+    numbered = number_staged(rows, os.path.join(scratch, "rows"))
+    assert "Aggregate" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    got = numbered.collect()
+    assert sorted(r.row_no for r in got) == list(range(1, rows.count() + 1))
+    assert sorted((r.id, r.text) for r in got) == sorted((r.id, r.text) for r in rows.collect())
+    assert number_staged(rows.limit(0), os.path.join(scratch, "none")).collect() == []
+
+
 def test_track_loci_are_computed_once_and_only_needed_columns_are_numbered(spark, sf_small):
     features = tracks.features(spark, sf_small)
     assert features._jdf.queryExecution().optimizedPlan().toString().count("_asnFrom") == 1
